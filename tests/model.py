@@ -278,3 +278,50 @@ def amount(v):
     if isinstance(v, bool) or not isinstance(v, (int, float)):
         return None
     return Decimal(repr(v)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def is_int(v):
+    return isinstance(v, int) and not isinstance(v, bool)
+
+
+def snapshot(m: Model):
+    """(entity, id) -> (record element, last_update, run_id, record_no, n_versions)."""
+    best, counts = {}, defaultdict(int)
+    for rid in m.good_runs():
+        run = m.runs[rid]
+        for n, _, _, el in m.exported(rid):
+            if not isinstance(el, Obj) or not is_int(el.get_last("id")):
+                continue
+            key = (run["entity"], el.get_last("id"))
+            lu = parse_ts(el.get_last("lastUpdate"))
+            order = (lu is not None, lu or 0, run["started_at"], rid, n)
+            counts[key] += 1
+            if key not in best or order > best[key][0]:
+                best[key] = (order, el, lu, rid, n)
+    return {k: (v[1], v[2], v[3], v[4], counts[k]) for k, v in best.items()}
+
+
+def typed_value(el, path, kind):
+    v = el
+    for part in path.split("."):
+        if not isinstance(v, Obj) or not v.has(part):
+            return None
+        v = v.get_last(part)
+    if kind == "text":
+        return v if isinstance(v, str) else None
+    if kind == "int":
+        return v if is_int(v) else None
+    if kind == "bool":
+        return v if isinstance(v, bool) else None
+    if kind == "amount":
+        return amount(v)
+    if kind == "ts":
+        return parse_ts(v)
+    if kind == "date":
+        t = parse_ts(v)
+        return t.date() if t else None
+    if kind == "tags":
+        if isinstance(v, list) and not isinstance(v, Obj) and all(x is None or isinstance(x, str) for x in v):
+            return list(v)
+        return None
+    raise ValueError(kind)
