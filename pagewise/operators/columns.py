@@ -68,3 +68,13 @@ def last_entries_typed(record: str = "record"):
         lambda e, i: ~F.exists(F.slice(ents, i + 2, F.greatest(F.size(ents), F.lit(1))),
                                lambda x: x["key"] == e["key"]),
     )
+
+
+def widen_arrays(records: DataFrame, header: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Per record: its cells in header order (``cells``) and the header keys (``keys``)."""
+    group = list(group)
+    heads = header_arrays(header, group)
+    df = records.join(heads, group).withColumn("_entries", J.entries("record"))
+    cells = F.transform("header", lambda h: J.last_value(F.col("_entries"), h["key"]))
+    keys = F.transform("header", lambda h: h["key"])
+    return df.select(*group, "record_no", cells.alias("cells"), keys.alias("keys"))

@@ -239,3 +239,33 @@ def export_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every requested run: rejected, failed or exported."""
     return Export.at(spark, root).summary.select(
         "run_id", "entity", "format", "output", "outcome", "reason", "n_records", "complete")
+
+
+def export_files(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Run every requested export end to end and write its files under ``out_root``.
+
+    Invalid runs are rejected before anything is read for them, failed runs
+    and runs holding a non-object record write nothing, and each written run's
+    folder is replaced whole.  Returns the run summary, with the written record
+    count of every exported run.
+    """
+    from pagewise.sinks import files
+
+    ex = Export.at(spark, root)
+    summary = tables.materialize(ex.summary, "export-summary")
+    exported = summary.where(F.col("outcome") == "exported")
+    # runs overwrite each other's output in start order: only the last writer's file remains
+    survivors = (exported.groupBy("output")
+                 .agg(F.max_by(F.struct("run_id", "n_records", "format"), F.struct("started_at", "run_id")).alias("s"))
+                 .select("output", "s.run_id", "s.n_records", "s.format"))
+    empty = {r["output"]: r["format"] for r in survivors.where(F.col("n_records") == 0).collect()}
+    keep = survivors.select("run_id")
+    jsonl = export_runs_jsonl(spark, root).join(keep, "run_id")
+    files.write_jsonl(jsonl, out_root, [o for o, f in empty.items() if f == "jsonl"])
+    targets = ex.sink_runs("csv").join(keep, "run_id")
+    objects = ex.exported_objects.join(targets.select("run_id"), "run_id").select("run_id", "record_no", "record")
+    wide = columns.widen_arrays(objects, ex.header.join(targets.select("run_id"), "run_id"))
+    rows = wide.join(targets.select("run_id", "output"), "run_id").select(
+        "output", "record_no", files.csv_line(F.col("cells")).alias("line"), files.csv_line(F.col("keys")).alias("header"))
+    files.write_csv(rows, out_root, [o for o, f in empty.items() if f == "csv"])
+    return summary.select("run_id", "entity", "format", "output", "outcome", "reason", "n_records", "complete")
