@@ -3,7 +3,15 @@ import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+_HERE = os.path.dirname(os.path.abspath(__file__))
+sys.path.insert(0, os.path.dirname(_HERE))
+# Python workers import the package and the test transport by name
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [os.path.dirname(_HERE), _HERE] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
+
+# made-up credentials for the in-test API; executors read them from their environment
+os.environ.setdefault("PAGEWISE_TEST_KEY", "made-up-key")
+os.environ.setdefault("PAGEWISE_TEST_TOKEN", "made-up-token")
 
 from pagewise.session import build_session  # noqa: E402
 
