@@ -34,13 +34,12 @@ def trials(landing: Landing) -> DataFrame:
 
 def fit(t: DataFrame) -> DataFrame:
     """Shrunk rate-limit probability per request profile."""
-    overall = t.agg((F.sum("limited") / F.count(F.lit(1))).alias("p0"))
+    p0 = t.agg((F.sum("limited") / F.count(F.lit(1))).alias("p0")).collect()[0]["p0"] or 0.0
     per_entity = t.groupBy("entity").agg(F.sum("limited").alias("ke"), F.count(F.lit(1)).alias("ne"))
     cells = t.groupBy(*PROFILE).agg(F.count(F.lit(1)).cast("bigint").alias("landings"),
                                     F.sum("limited").cast("bigint").alias("rate_limited"))
     prior = F.lit(PRIOR)
-    ent = per_entity.crossJoin(F.broadcast(overall)).select(
-        "entity", ((F.col("ke") + prior * F.col("p0")) / (F.col("ne") + prior)).alias("p_entity"))
+    ent = per_entity.select("entity", ((F.col("ke") + prior * F.lit(p0)) / (F.col("ne") + prior)).alias("p_entity"))
     return (cells.join(ent, "entity")
             .select(*PROFILE, "landings", "rate_limited",
                     ((F.col("rate_limited") + prior * F.col("p_entity")) / (F.col("landings") + prior))
@@ -59,9 +58,9 @@ def rate_limit_holdout(spark: SparkSession, root: str, train_share: float = 0.8)
     train = t.where(F.unix_micros("fetched_at") <= split)
     test = t.where(F.unix_micros("fetched_at") > split)
     model = fit(train)
-    base = train.agg((F.sum("limited") / F.count(F.lit(1))).alias("p0"))
+    p0 = train.agg((F.sum("limited") / F.count(F.lit(1))).alias("p0")).collect()[0]["p0"] or 0.0
     scored = (test.join(model.select(*PROFILE, "p_rate_limited"), PROFILE, "left")
-              .crossJoin(F.broadcast(base))
+              .withColumn("p0", F.lit(p0))
               .withColumn("p", F.coalesce("p_rate_limited", "p0")))
     return scored.agg(F.count(F.lit(1)).cast("bigint").alias("test_landings"),
                       F.avg((F.col("p") - F.col("limited")) ** 2).alias("brier_model"),
