@@ -40,11 +40,12 @@ class Export:
         Bodies are parsed after the final-attempt exchange, so only final
         attempts are parsed and the parse runs in every shuffle partition.
         """
-        parsed = pages.parsed_landings(pages.final_attempts(self.landing.pages))
-        first_odd = F.array_position(F.transform("kinds", lambda k: k != "object"), True) - 1
-        parsed = parsed.withColumn(
-            "first_non_object", F.when(F.col("kinds").isNotNull() & (first_odd >= 0), first_odd).cast("int"))
-        return tables.materialize(parsed, "final-pages", ["entity"])
+        def build():
+            parsed = pages.parsed_landings(pages.final_attempts(self.landing.pages))
+            first_odd = F.array_position(F.transform("kinds", lambda k: k != "object"), True) - 1
+            return parsed.withColumn(
+                "first_non_object", F.when(F.col("kinds").isNotNull() & (first_odd >= 0), first_odd).cast("int"))
+        return tables.landed(build, "final-pages", self.landing.spark, [self.landing.path("api_pages")], ["entity"])
 
     @cached_property
     def meta(self) -> DataFrame:
@@ -113,9 +114,12 @@ class Export:
 
     @cached_property
     def exported(self) -> DataFrame:
-        """The exported records: pages wholly past a limit are never exploded."""
-        numbered = self.numbered.where(F.col("max_records").isNull() | (F.col("offset") < F.col("max_records")))
-        return records.within_limit(records.explode_records(self.final, numbered))
+        """The exported records, landed once: pages wholly past a limit are never exploded."""
+        def build():
+            numbered = self.numbered.where(F.col("max_records").isNull() | (F.col("offset") < F.col("max_records")))
+            return records.within_limit(records.explode_records(self.final, numbered))
+        inputs = [self.landing.path(t) for t in ("api_pages", "export_runs", "entity_specs")]
+        return tables.landed(build, "exported-records", self.landing.spark, inputs)
 
     @cached_property
     def exported_objects(self) -> DataFrame:

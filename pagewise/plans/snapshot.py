@@ -19,6 +19,7 @@ from pagewise.functions import json as J
 from pagewise.functions.timestamps import parse_utc_timestamp, utc_date_text
 from pagewise.operators import columns, typed as T
 from pagewise.plans.export import Export
+from pagewise.sinks import tables
 
 SNAPSHOT_COLUMNS = ["entity", "id", "record", "last_update", "run_id", "record_no", "n_versions"]
 CONTACT_REFERRERS = ("jobs", "activities", "contracts", "invoices")
@@ -69,7 +70,10 @@ class Snapshot:
 
     @cached_property
     def current(self) -> DataFrame:
-        return merge(self.versions)
+        """Current versions, landed once per session and input state (partitioned by entity)."""
+        landing = self.export.landing
+        inputs = [landing.path(t) for t in ("api_pages", "export_runs", "entity_specs")]
+        return tables.landed(lambda: merge(self.versions), "snapshot", landing.spark, inputs, ["entity"])
 
     def of(self, entity: str) -> DataFrame:
         return self.current.where(F.col("entity") == entity).withColumn("_v", T.variant("record"))

@@ -5,29 +5,73 @@ cut-off, failures, numbering and counts) writes it once as Parquet and reads
 it back.  That cuts lineage, so a lost executor recomputes from the table and
 not from the raw landings, and lets every reader prune to the columns it needs.
 The tables go to the shared folder named by ``spark.checkpoint.dir``.
+
+``landed`` goes one step further: jobs of one session that need the same
+intermediate of the same, unchanged input files read the table the first of
+them wrote.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagewise import session
 
+# (session, name, input fingerprint) -> (path, schema, column order)
+_LANDED: dict[tuple, tuple] = {}
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{session.checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table in the checkpoint folder and read it back."""
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
+def _write(df: DataFrame, path: str, partition_by: list[str] | None) -> None:
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table in the checkpoint folder and read it back."""
+    path = scratch_path(df.sparkSession, name)
+    _write(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """Identity of input files: path, length and modification time of every file under them."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            parts.append((path, -1, -1))
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(parts))
+
+
+def landed(build: Callable[[], DataFrame], name: str, spark: SparkSession, inputs: list[str],
+           partition_by: list[str] | None = None) -> DataFrame:
+    """The intermediate ``build()`` of ``inputs``, written once per session and input state."""
+    key = (id(spark), name, fingerprint(spark, inputs))
+    hit = _LANDED.get(key)
+    if hit is not None:
+        path, schema, cols = hit
+        return spark.read.schema(schema).parquet(path).select(*cols)
+    df = build()
+    path = scratch_path(spark, name)
+    _write(df, path, partition_by)
+    _LANDED[key] = (path, df.schema, df.columns)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

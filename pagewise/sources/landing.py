@@ -38,6 +38,9 @@ class Landing:
     def at(cls, spark: SparkSession, root: str) -> "Landing":
         return cls(session.prepare(spark), root)
 
+    def path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}.parquet"
+
     @property
     def specs(self) -> DataFrame:
         return read_table(self.spark, self.root, "entity_specs")
