@@ -51,30 +51,44 @@ def widen(records: DataFrame, header: DataFrame, group: Sequence[str] = ("run_id
     """
     group = list(group)
     heads = header_arrays(header, group)
-    df = records.join(heads, group)
-    ents = J.entries("record")
-    df = df.withColumn("_entries", ents)
-    cells = F.transform("header", lambda h: F.struct(
-        h["col"].alias("col"), h["key"].alias("key"), J.last_value(F.col("_entries"), h["key"]).alias("cell")))
-    df = df.select(*group, "record_no", F.explode(cells).alias("_cell"))
-    return df.select(*group, "record_no", "_cell.col", "_cell.key", "_cell.cell")
+    df = (records.join(heads, group)
+          .select(*group, "record_no", F.from_json("record", "map<string,string>").alias("_m"), "header")
+          .withColumn("_rep", has_repeats(F.col("_m"))))
+    df = df.select(*group, "record_no", "_m", "_rep", F.explode("header").alias("_h"))
+    return df.select(*group, "record_no", F.col("_h.col").alias("col"), F.col("_h.key").alias("key"),
+                     cell_of(F.col("_m"), F.col("_h.key"), F.col("_rep")).alias("cell"))
+
+
+def has_repeats(m):
+    keys = F.map_keys(m)
+    return F.size(keys) != F.size(F.array_distinct(keys))
+
+
+def cell_of(m, key, repeats=None):
+    """Cell of ``key`` in a parsed record map; the last value when the key repeats."""
+    repeats = has_repeats(m) if repeats is None else repeats
+    return F.when(repeats, J.last_value(F.map_entries(m), key)).otherwise(F.try_element_at(m, key))
 
 
 def last_entries_typed(record: str = "record"):
     """Top-level (key, value variant) pairs with repeated keys reduced to their last value."""
     ents = F.map_entries(F.from_json(F.col(record), "map<string,variant>"))
-    return F.filter(
+    keys = F.transform(ents, lambda e: e["key"])
+    repeats = F.size(keys) != F.size(F.array_distinct(keys))
+    last_only = F.filter(
         ents,
         lambda e, i: ~F.exists(F.slice(ents, i + 2, F.greatest(F.size(ents), F.lit(1))),
                                lambda x: x["key"] == e["key"]),
     )
+    return F.when(repeats, last_only).otherwise(ents)
 
 
 def widen_arrays(records: DataFrame, header: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:
     """Per record: its cells in header order (``cells``) and the header keys (``keys``)."""
     group = list(group)
     heads = header_arrays(header, group)
-    df = records.join(heads, group).withColumn("_entries", J.entries("record"))
-    cells = F.transform("header", lambda h: J.last_value(F.col("_entries"), h["key"]))
+    df = (records.join(heads, group).withColumn("_m", F.from_json("record", "map<string,string>"))
+          .withColumn("_rep", has_repeats(F.col("_m"))))
+    cells = F.transform("header", lambda h: cell_of(F.col("_m"), h["key"], F.col("_rep")))
     keys = F.transform("header", lambda h: h["key"])
     return df.select(*group, "record_no", cells.alias("cells"), keys.alias("keys"))
