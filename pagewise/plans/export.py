@@ -180,6 +180,13 @@ def final_page_attempts(spark: SparkSession, root: str) -> DataFrame:
                         "url", "body", "fetched_at", "attempts")
 
 
+def land_final_attempts(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the final attempts as a Parquet table partitioned by entity, and read it back."""
+    final = final_page_attempts(spark, root)
+    tables.write_table(final, out, ["entity"])
+    return spark.read.schema(final.schema).parquet(out).select(*final.columns)
+
+
 def unwrap_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Envelope shape and record count of every final attempt."""
     return Export.at(spark, root).meta.select("run_id", "page_no", "parsed", "shape", "n_records")

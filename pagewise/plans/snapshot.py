@@ -84,6 +84,12 @@ def upsert_entity_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return Snapshot.at(spark, root).current.select(*SNAPSHOT_COLUMNS)
 
 
+def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Exported records that cannot enter the snapshot: not an object, or no integer id."""
+    ex = Export.at(spark, root)
+    return versions(ex.exported, ex.good_runs)[1].select("entity", "run_id", "record_no", "reason", "record")
+
+
 def save_snapshot(batch_versions: DataFrame, snapshot_path: str | None, out_path: str) -> DataFrame:
     """Merge a batch into the snapshot stored at ``snapshot_path`` and write the result to ``out_path``."""
     spark = batch_versions.sparkSession
