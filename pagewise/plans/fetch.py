@@ -23,44 +23,53 @@ from pagewise.sources.landing import Landing
 RETRYABLE = "status IS NULL OR status = 429 OR status BETWEEN 500 AND 599"
 
 
-def read_options(run: dict, spec: dict, connection: http.Connection) -> dict:
-    """Reader options for one export run and its entity spec."""
-    params = (run.get("params") or "").strip()
-    return {
-        "base_url": run["base_url"], "path": spec["path"], "paging": spec["pagination"],
-        "default_body": spec.get("default_body") or "{}", "params": params,
-        "take": str(run["take"]), "max_records": "" if run.get("max_records") is None else str(run["max_records"]),
-        "parallelism": str(run.get("parallelism") or 4), "run_id": str(run["run_id"]), "entity": run["entity"],
-        "api_key_env": connection.api_key_env or "", "token_env": connection.token_env or "",
-        "transport": connection.transport, "transport_args": connection.transport_args,
-    }
-
-
 def fetch_until_end(spark: SparkSession, root: str, connection: http.Connection, landing_out: str,
                     run_ids: list[int] | None = None) -> DataFrame:
     """Fetch every valid run's pages in parallel stripes until each stripe ends; land them.
 
-    Runs are validated first, so an invalid run sends no request.  All runs
-    are read by one job (one partition per stripe of each run) and appended
-    to the landing table, partitioned by entity.
+    Runs are validated first, so an invalid run sends no request.  Each
+    (run, stripe) is one row; one ``mapInPandas`` job fetches every stripe
+    page by page and the pages are appended to the landing table,
+    partitioned by entity.  The driver never loops over runs.
     """
-    paged_rest.register(spark)
     landing = Landing.at(spark, root)
     valid = runs.validate_runs(landing.runs, landing.specs).where("valid")
     if run_ids is not None:
         valid = valid.where(F.col("run_id").isin(run_ids))
-    specs = {r["entity"]: r.asDict() for r in landing.specs.collect()}
-    reads = [spark.read.format("paged_rest").options(**read_options(r.asDict(), specs[r["entity"]], connection)).load()
-             for r in valid.collect()]
-    if not reads:
-        return spark.createDataFrame([], paged_rest.PAGE_SCHEMA)
-    landed = reads[0]
-    for more in reads[1:]:
-        landed = landed.unionByName(more)
+    specs = runs.catalog(landing.specs.select("entity", "path"))
+    conn = {"api_key_env": connection.api_key_env or "", "token_env": connection.token_env or "",
+            "transport": connection.transport, "transport_args": connection.transport_args}
+    stripes = (valid.join(specs, "entity")
+               .select("run_id", "entity", "base_url", "path", F.col("pagination").alias("paging"),
+                       F.coalesce("default_body", F.lit("{}")).alias("default_body"),
+                       F.coalesce(F.regexp_replace("params", r"^\s+|\s+$", ""), F.lit("")).alias("params"),
+                       "take", "max_records", F.coalesce("parallelism", F.lit(4)).alias("parallelism"))
+               .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("parallelism") - 1))))
+    # one stripe is one sequential fetch loop; spread stripes over tasks
+    stripes = stripes.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "run_id", "stripe")
+    landed = stripes.mapInPandas(_fetch_stripes(conn), paged_rest.PAGE_SCHEMA)
     landed.write.mode("append").partitionBy("entity").parquet(landing_out)
     return spark.read.schema(landed.schema).parquet(landing_out)
 
 
+def _fetch_stripes(conn: dict):
+    import pandas as pd
+
+    cols = [f.split(" ")[0] for f in paged_rest.PAGE_SCHEMA.split(", ")]
+
+    def run(batches):
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                opts = {"base_url": r.base_url, "path": r.path, "paging": r.paging, "default_body": r.default_body,
+                        "params": r.params, "take": str(r.take), "run_id": str(r.run_id), "entity": r.entity,
+                        "max_records": "" if pd.isna(r.max_records) else str(int(r.max_records)), **conn}
+                rows = list(paged_rest.fetch_stripe(opts, int(r.stripe), int(r.parallelism)))
+                if rows:
+                    yield pd.DataFrame(rows, columns=cols)
+
+    return run
+
+
 def _send_pages(requests_df: DataFrame, connection: http.Connection) -> DataFrame:
     one_try = http.Connection(**{**connection.__dict__, "retries": 0})
     send = http.send_partition(one_try)

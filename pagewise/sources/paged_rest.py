@@ -63,6 +63,33 @@ def page_request(opts: dict, page_no: int) -> tuple[str, dict | None, dict | Non
     return "POST", None, body, requested
 
 
+def fetch_stripe(opts: dict, stripe: int, stripes: int):
+    """Page rows of one stripe: pages stripe, stripe + stripes, ... until a short, empty or failed page."""
+    conn = Connection(opts["base_url"], opts.get("api_key_env") or None, opts.get("token_env") or None,
+                      transport=opts.get("transport") or Connection.transport,
+                      transport_args=opts.get("transport_args") or "{}")
+    transport = conn.open()
+    headers = conn.auth_headers()
+    run_id = int(opts.get("run_id", "0"))
+    max_pages = int(opts.get("max_pages") or "1000000")
+    page_no = stripe
+    while True:
+        req = page_request(opts, page_no)
+        if req is None:
+            return
+        if page_no >= max_pages:
+            raise RuntimeError(f"stripe passed max_pages={max_pages}")
+        method, params, body, requested = req
+        status, url, text = transport.send(method, conn.url(opts["path"]), headers, params, body)
+        fetched = dt.datetime.now(dt.timezone.utc)
+        yield (run_id * 1_000_000_000 + page_no, run_id, opts.get("entity"), page_no, page_no * int(opts["take"]),
+               requested, 1, status, url if method == "GET" else strip_query(url), text, fetched)
+        n = count_records(text)
+        if status is None or 400 <= status <= 599 or n is None or n < requested:
+            return
+        page_no += stripes
+
+
 class PagedRestReader(DataSourceReader):
     def __init__(self, options: dict):
         self.opts = dict(options)
@@ -72,32 +99,7 @@ class PagedRestReader(DataSourceReader):
         return [InputPartition(i) for i in range(self.stripes)]
 
     def read(self, partition):
-        opts = self.opts
-        conn = Connection(opts["base_url"], opts.get("api_key_env"), opts.get("token_env"),
-                          transport=opts.get("transport", Connection.transport),
-                          transport_args=opts.get("transport_args", "{}"))
-        transport = conn.open()
-        headers = conn.auth_headers()
-        run_id = int(opts.get("run_id", "0"))
-        max_pages = int(opts.get("max_pages", "1000000"))
-        page_no = partition.value
-        while True:
-            req = page_request(opts, page_no)
-            if req is None:
-                return
-            if page_no >= max_pages:
-                raise RuntimeError(f"stripe passed max_pages={max_pages}")
-            method, params, body, requested = req
-            status, url, text = transport.send(method, conn.url(opts["path"]), headers, params, body)
-            fetched = dt.datetime.now(dt.timezone.utc)
-            page_id = run_id * 1_000_000_000 + page_no
-            yield (page_id, run_id, opts.get("entity"), page_no, page_no * int(opts["take"]), requested, 1,
-                   status, url if method == "GET" else strip_query(url), text, fetched)
-            n = count_records(text)
-            failed = status is None or 400 <= status <= 599 or n is None
-            if failed or n < requested:
-                return
-            page_no += self.stripes
+        yield from fetch_stripe(self.opts, partition.value, self.stripes)
 
 
 class PagedRest(DataSource):

@@ -49,3 +49,22 @@ def test_bulk_requests_use_credentials(spark):
     got = {r["request_id"]: r for r in fetch.bulk_json_requests(spark, root, conn).collect()}
     assert list(got) == [1]
     assert got[1]["status"] == 200 and len(json.loads(got[1]["body"])["data"]) == 2
+
+
+def test_paged_rest_source_stripes(spark):
+    from pagewise.plans import export as E  # noqa: F401
+    from pagewise.sources import paged_rest
+
+    paged_rest.register(spark)
+    df = (spark.read.format("paged_rest")
+          .option("base_url", "https://api.example.test").option("path", "/api/contracts/list")
+          .option("paging", "body").option("default_body", '{"filter": {}, "sort": ""}')
+          .option("take", "4").option("parallelism", "3").option("run_id", "9").option("entity", "contracts")
+          .option("api_key_env", "PAGEWISE_TEST_KEY").option("transport", "fake_api:FakeApi")
+          .option("transport_args", json.dumps({"rows": {"/api/contracts/list": 10}, "envelope": "value"}))
+          .load())
+    pages = {r["page_no"]: r for r in df.collect()}
+    # pages 0-2 are full, page 2 is short (2 records) and ends stripe 2; stripes 0 and 1 stop at empty pages 3 and 4
+    assert sorted(pages) == [0, 1, 2, 3, 4]
+    assert [len(json.loads(pages[p]["body"])["value"]) for p in sorted(pages)] == [4, 4, 2, 0, 0]
+    assert all(pages[p]["url"] == "https://api.example.test/api/contracts/list" for p in pages)
