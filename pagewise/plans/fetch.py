@@ -24,7 +24,7 @@ RETRYABLE = "status IS NULL OR status = 429 OR status BETWEEN 500 AND 599"
 
 
 def fetch_until_end(spark: SparkSession, root: str, connection: http.Connection, landing_out: str,
-                    run_ids: list[int] | None = None) -> DataFrame:
+                    run_ids: list[int] | None = None, start_pages: DataFrame | None = None) -> DataFrame:
     """Fetch every valid run's pages in parallel stripes until each stripe ends; land them.
 
     Runs are validated first, so an invalid run sends no request.  Each
@@ -45,6 +45,10 @@ def fetch_until_end(spark: SparkSession, root: str, connection: http.Connection,
                        F.coalesce(F.regexp_replace("params", r"^\s+|\s+$", ""), F.lit("")).alias("params"),
                        "take", "max_records", F.coalesce("parallelism", F.lit(4)).alias("parallelism"))
                .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("parallelism") - 1))))
+    if start_pages is not None:
+        stripes = stripes.join(start_pages.select("run_id", F.col("next_page_no").alias("start")), "run_id")
+    else:
+        stripes = stripes.withColumn("start", F.lit(0).cast("bigint"))
     # one stripe is one sequential fetch loop; spread stripes over tasks
     stripes = stripes.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "run_id", "stripe")
     landed = stripes.mapInPandas(_fetch_stripes(conn), paged_rest.PAGE_SCHEMA)
@@ -63,13 +67,26 @@ def _fetch_stripes(conn: dict):
                 opts = {"base_url": r.base_url, "path": r.path, "paging": r.paging, "default_body": r.default_body,
                         "params": r.params, "take": str(r.take), "run_id": str(r.run_id), "entity": r.entity,
                         "max_records": "" if pd.isna(r.max_records) else str(int(r.max_records)), **conn}
-                rows = list(paged_rest.fetch_stripe(opts, int(r.stripe), int(r.parallelism)))
+                rows = list(paged_rest.fetch_stripe(opts, int(r.stripe), int(r.parallelism), int(r.start)))
                 if rows:
                     yield pd.DataFrame(rows, columns=cols)
 
     return run
 
 
+def resume_runs(spark: SparkSession, root: str, connection: http.Connection, landing_out: str) -> DataFrame:
+    """Continue every unfinished run from its next page; kept pages are never requested again.
+
+    New landings are appended to ``landing_out`` with page ids above every
+    landed id of the run.
+    """
+    from pagewise.plans.health import resume_interrupted_runs
+
+    todo = resume_interrupted_runs(spark, root)
+    return fetch_until_end(spark, root, connection, landing_out,
+                           run_ids=[r["run_id"] for r in todo.select("run_id").collect()], start_pages=todo)
+
+
 def _send_pages(requests_df: DataFrame, connection: http.Connection) -> DataFrame:
     one_try = http.Connection(**{**connection.__dict__, "retries": 0})
     send = http.send_partition(one_try)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -63,8 +64,8 @@ def page_request(opts: dict, page_no: int) -> tuple[str, dict | None, dict | Non
     return "POST", None, body, requested
 
 
-def fetch_stripe(opts: dict, stripe: int, stripes: int):
-    """Page rows of one stripe: pages stripe, stripe + stripes, ... until a short, empty or failed page."""
+def fetch_stripe(opts: dict, stripe: int, stripes: int, start: int = 0):
+    """Page rows of one stripe: pages start + stripe, + stripes, ... until a short, empty or failed page."""
     conn = Connection(opts["base_url"], opts.get("api_key_env") or None, opts.get("token_env") or None,
                       transport=opts.get("transport") or Connection.transport,
                       transport_args=opts.get("transport_args") or "{}")
@@ -72,7 +73,7 @@ def fetch_stripe(opts: dict, stripe: int, stripes: int):
     headers = conn.auth_headers()
     run_id = int(opts.get("run_id", "0"))
     max_pages = int(opts.get("max_pages") or "1000000")
-    page_no = stripe
+    page_no = start + stripe
     while True:
         req = page_request(opts, page_no)
         if req is None:
@@ -82,7 +83,8 @@ def fetch_stripe(opts: dict, stripe: int, stripes: int):
         method, params, body, requested = req
         status, url, text = transport.send(method, conn.url(opts["path"]), headers, params, body)
         fetched = dt.datetime.now(dt.timezone.utc)
-        yield (run_id * 1_000_000_000 + page_no, run_id, opts.get("entity"), page_no, page_no * int(opts["take"]),
+        # a fresh landing id: re-fetching a page must never look like a copy of an earlier landing
+        yield (uuid.uuid4().int >> 65, run_id, opts.get("entity"), page_no, page_no * int(opts["take"]),
                requested, 1, status, url if method == "GET" else strip_query(url), text, fetched)
         n = count_records(text)
         if status is None or 400 <= status <= 599 or n is None or n < requested:

@@ -68,3 +68,25 @@ def test_paged_rest_source_stripes(spark):
     assert sorted(pages) == [0, 1, 2, 3, 4]
     assert [len(json.loads(pages[p]["body"])["value"]) for p in sorted(pages)] == [4, 4, 2, 0, 0]
     assert all(pages[p]["url"] == "https://api.example.test/api/contracts/list" for p in pages)
+
+
+def test_resume_continues_from_next_page(spark):
+    import shutil
+
+    root = _folder(spark, [(1, "contacts", "https://api.example.test", 10, None, None, None, None, 2, T0)])
+    args = json.dumps({"rows": {"/api/contacts": 45}})
+    conn = http.Connection("", api_key_env="PAGEWISE_TEST_KEY", transport="fake_api:FakeApi", transport_args=args)
+    pages_dir = os.path.join(root, "api_pages.parquet")
+    fetch.fetch_until_end(spark, root, conn, pages_dir)
+    # keep pages 0-1 only, as if the run had been interrupted (made-up interruption)
+    kept = spark.read.parquet(pages_dir).where("page_no <= 1")
+    cut = os.path.join(root, "cut")
+    kept.write.parquet(cut)
+    shutil.rmtree(pages_dir)
+    spark.read.parquet(cut).write.partitionBy("entity").parquet(pages_dir)
+    assert export.export_record_count(spark, root).collect()[0]["n_records"] == 20
+    before = spark.read.parquet(pages_dir).count()
+    fetch.resume_runs(spark, root, conn, pages_dir)
+    landed = spark.read.parquet(pages_dir)
+    assert landed.where("page_no <= 1").count() == before
+    assert {r["n_records"] for r in export.export_record_count(spark, root).collect()} == {45}

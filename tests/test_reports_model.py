@@ -310,3 +310,23 @@ def test_sketches_and_sample(spark, case):
     total = Counter(m.runs[rid]["entity"] for rid in m.good_runs() for _ in m.exported(rid))
     for e, n in total.items():
         assert abs(per.get(e, 0) - 0.01 * n) <= 4 * (n * 0.01 * 0.99) ** 0.5 + 1
+
+
+def test_entity_header_union(spark, case):
+    root, m, snap = case
+    first, runs = {}, defaultdict(set)
+    for rid in m.good_runs():
+        run = m.runs[rid]
+        for n, _, _, el in m.exported(rid):
+            if isinstance(el, Obj):
+                for kpos, (k, _) in enumerate(el):
+                    key = (run["entity"], k)
+                    order = (run["started_at"], rid, n, kpos)
+                    if key not in first or order < first[key]:
+                        first[key] = order
+                    runs[key].add(rid)
+    want = []
+    for entity in {e for e, _ in first}:
+        keys = sorted((o, k) for (e, k), o in first.items() if e == entity)
+        want += [(entity, k, i, len(runs[(entity, k)])) for i, (_, k) in enumerate(keys)]
+    assert rows(health.entity_header_union(spark, root), "entity", "key", "col", "runs") == sorted(want, key=repr)
