@@ -183,6 +183,11 @@ def typed_contacts_with_quarantine(spark: SparkSession, root: str) -> tuple[Data
     return wide.select("id", *CONTACT_FIELDS), quarantine
 
 
+def typed_contacts_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Current contacts holding a value that could not be read as its column's type."""
+    return typed_contacts_with_quarantine(spark, root)[1]
+
+
 def typed_contacts(spark: SparkSession, root: str) -> DataFrame:
     """Current contacts as a typed table."""
     return typed_contacts_with_quarantine(spark, root)[0]
