@@ -5,10 +5,11 @@ Plan shape
 Each landing is parsed once, before any shuffle, and the raw body is replaced
 by its parsed record array plus the few body facts later steps need (a head of
 500 characters, byte length, JSON type).  Final attempts are chosen behind one
-exchange on (run_id, page_no); later joins of heavy page rows use that same
-key, so record arrays are not shuffled again.  Run-level facts (first stop
-page, first gap, failures) are aggregated from light page metadata with
-partial aggregation, which stays balanced however many pages one run holds.
+exchange on (run_id, page_no), and parsing happens after it, so each final
+attempt is parsed once.  Heavy page rows only ever join light metadata on that
+page key, which spreads evenly.  Run-level facts (first stop page, first gap,
+failures) are aggregated from light page metadata with partial aggregation,
+which stays balanced however many pages one run holds.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def _exact_elements(df: DataFrame, b) -> DataFrame:
 
 
 def parsed_landings(pages: DataFrame, keep_body: bool = False) -> DataFrame:
-    """Landings with their envelope parsed and body facts kept.
+    """Pages with their envelope parsed and body facts kept.
 
     ``body_head`` keeps the first 500 characters (enough for failure messages
     and previews), ``body_bytes`` the UTF-8 length and ``body_type`` the JSON

@@ -32,8 +32,14 @@ def csv_cell(cell):
 
 
 def csv_line(cells_in_order):
-    """One CSV line from an array of cell strings in column order."""
-    return F.array_join(F.transform(cells_in_order, lambda c: csv_cell(c)), ",", "")
+    """One CSV line from an array of cell strings in column order.
+
+    A row of one empty cell is written as ``""``: a blank line would be
+    skipped by CSV readers and the row lost.
+    """
+    line = F.array_join(F.transform(cells_in_order, lambda c: csv_cell(c)), ",", "")
+    lone_empty = (F.size(cells_in_order) == 1) & (F.coalesce(cells_in_order[0], F.lit("")) == "")
+    return F.when(lone_empty, F.lit('""')).otherwise(line)
 
 
 def escaped(spark: SparkSession, value: str) -> str:
