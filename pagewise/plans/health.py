@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pagewise.functions import json as J
 from pagewise.functions.timestamps import utc_date
 from pagewise.functions import urls
-from pagewise.operators import columns, pages, records, runs
+from pagewise.operators import columns, records, runs
 from pagewise.plans.export import Export
 from pagewise.sources.landing import Landing
 

@@ -52,7 +52,6 @@ def test_bulk_requests_use_credentials(spark):
 
 
 def test_paged_rest_source_stripes(spark):
-    from pagewise.plans import export as E  # noqa: F401
     from pagewise.sources import paged_rest
 
     paged_rest.register(spark)
