@@ -17,36 +17,34 @@ from pyspark.sql import functions as F
 TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(T(\d{2}):(\d{2}):(\d{2})(\.(\d+))?(Z|\+00:00)?)?$"
 
 
-def _part(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, TIMESTAMP_PATTERN, i)
+def _parts(text: Column) -> Column:
+    """[year, month, day, hour, minute, second, fraction] of text matching the pattern."""
+    bare = F.regexp_replace(text, r"(Z|\+00:00)$", "")
+    return F.split(bare, r"[-T:.]")
 
 
 def parse_utc_timestamp(text: Column) -> Column:
     ok = text.rlike(TIMESTAMP_PATTERN)
-    hour = F.when(_part(text, 4) == "", F.lit("0")).otherwise(_part(text, 5))
-    minute = F.when(_part(text, 4) == "", F.lit("0")).otherwise(_part(text, 6))
-    sec_whole = F.when(_part(text, 4) == "", F.lit("0")).otherwise(_part(text, 7))
-    fraction = F.rpad(F.substring(_part(text, 9), 1, 6), 6, "0")
+    p = _parts(text)
+
+    def at(i: int) -> Column:
+        return F.try_element_at(p, F.lit(i))
+
+    fraction = F.rpad(F.substring(F.coalesce(at(7), F.lit("")), 1, 6), 6, "0")
+    sec_whole = F.coalesce(at(6), F.lit("0"))
     seconds = F.concat(sec_whole, F.lit("."), fraction).cast("decimal(8,6)")
     ts = F.call_function(
         "try_make_timestamp",
-        _part(text, 1).cast("int"),
-        _part(text, 2).cast("int"),
-        _part(text, 3).cast("int"),
-        hour.cast("int"),
-        minute.cast("int"),
-        seconds,
-        F.lit("UTC"),
+        at(1).cast("int"), at(2).cast("int"), at(3).cast("int"),
+        F.coalesce(at(4), F.lit("0")).cast("int"), F.coalesce(at(5), F.lit("0")).cast("int"),
+        seconds, F.lit("UTC"),
     )
     return F.when(ok & (sec_whole.cast("int") < 60), ts)
 
 
 def parse_date_prefix(text: Column) -> Column:
     """The calendar date of text that parses as a timestamp above."""
-    return F.when(
-        parse_utc_timestamp(text).isNotNull(),
-        F.make_date(_part(text, 1).cast("int"), _part(text, 2).cast("int"), _part(text, 3).cast("int")),
-    )
+    return F.when(parse_utc_timestamp(text).isNotNull(), F.to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
 def utc_date(ts: Column) -> Column:
