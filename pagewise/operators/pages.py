@@ -14,7 +14,7 @@ which stays balanced however many pages one run holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.functions import json as J
@@ -102,16 +102,15 @@ def final_attempts(landings: DataFrame) -> DataFrame:
 
     The final attempt has the greatest attempt, then the latest fetched_at,
     then the greatest page_id.  Copies of one landing (equal page_id) count
-    once.  Groups hold the retries of one page, so they stay small.
+    once.  This is a partial aggregate: each task reduces its own landings of
+    a page to one candidate and one set of landing ids before the shuffle, so
+    a page landed very many times never gathers its copies in one task.
     """
-    order = Window.partitionBy(*PAGE_KEY).orderBy(
-        F.col("attempt").desc(), F.col("fetched_at").desc(), F.col("page_id").desc())
-    whole = Window.partitionBy(*PAGE_KEY)
-    return (landings
-            .withColumn("_rank", F.row_number().over(order))
-            .withColumn("attempts", F.size(F.collect_set("page_id").over(whole)).cast("bigint"))
-            .where(F.col("_rank") == 1)
-            .drop("_rank"))
+    cols = [c for c in landings.columns if c not in PAGE_KEY]
+    best = F.max_by(F.struct(*cols), F.struct("attempt", "fetched_at", "page_id"))
+    agg = landings.groupBy(*PAGE_KEY).agg(
+        best.alias("_f"), F.size(F.collect_set("page_id")).cast("bigint").alias("attempts"))
+    return agg.select(*PAGE_KEY, *[F.col("_f")[c].alias(c) for c in cols], "attempts")
 
 
 def is_failure(status="status", parsed="parsed"):

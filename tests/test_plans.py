@@ -23,7 +23,9 @@ def root():
 def test_final_attempts_need_one_exchange(spark, root):
     text = plan(pages.parsed_landings(pages.final_attempts(Landing.at(spark, root).pages)))
     assert text.count("Exchange hashpartitioning(run_id") == 1
-    assert "Window" in text
+    assert "Window" not in text
+    # partial aggregation before the exchange collapses copies of a page in each task
+    assert re.search(r"(Sort|ObjectHash|Hash)Aggregate\(keys=\[run_id#\d+L, page_no#\d+L\], functions=\[partial_", text)
 
 
 JOBS = [export.validate_run_options, export.unwrap_envelopes, export.end_of_data_cutoff, export.failed_pages,
