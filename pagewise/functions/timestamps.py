@@ -23,10 +23,7 @@ def _parts(text: Column) -> Column:
     return F.split(bare, r"[-T:.]")
 
 
-def parse_utc_timestamp(text: Column) -> Column:
-    ok = text.rlike(TIMESTAMP_PATTERN)
-    p = _parts(text)
-
+def _from_parts(text: Column, p: Column) -> Column:
     def at(i: int) -> Column:
         return F.try_element_at(p, F.lit(i))
 
@@ -39,7 +36,14 @@ def parse_utc_timestamp(text: Column) -> Column:
         F.coalesce(at(4), F.lit("0")).cast("int"), F.coalesce(at(5), F.lit("0")).cast("int"),
         seconds, F.lit("UTC"),
     )
-    return F.when(ok & (sec_whole.cast("int") < 60), ts)
+    return F.when(text.rlike(TIMESTAMP_PATTERN) & (sec_whole.cast("int") < 60), ts)
+
+
+def parse_utc_timestamp(text: Column) -> Column:
+    # the one-element transform binds the split parts once per value; written
+    # inline, each field would split the text again inside the conditional
+    bound = F.array(F.struct(text.alias("t"), _parts(text).alias("p")))
+    return F.element_at(F.transform(bound, lambda x: _from_parts(x["t"], x["p"])), 1)
 
 
 def parse_date_prefix(text: Column) -> Column:
