@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.functions import json as J
-from pagewise.operators import typed as T
-from pagewise.plans.snapshot import Snapshot
+from pagewise.plans.snapshot import Snapshot, differ
 from pagewise.sources.landing import Landing
 
 
@@ -63,10 +62,9 @@ def reconcile_previous_exports(spark: SparkSession, root: str) -> DataFrame:
     old = load_previous_exports(spark, root)
     old = (old.groupBy("entity", "id")
            .agg(F.max_by(F.struct("file", "line_no", "record"), F.struct("file", "line_no")).alias("o"))
-           .select("entity", "id", "o.file", "o.line_no", F.to_json(T.variant(F.col("o.record"))).alias("old_canon")))
-    new = (Snapshot.at(spark, root).current
-           .select("entity", "id", F.to_json(T.variant("record")).alias("new_canon")))
+           .select("entity", "id", "o.file", "o.line_no", F.col("o.record").alias("old_text")))
+    new = Snapshot.at(spark, root).current.select("entity", "id", F.col("record").alias("new_text"))
     both = old.join(new, ["entity", "id"], "left")
-    state = (F.when(F.col("new_canon").isNull(), "missing")
-             .when(F.col("old_canon") != F.col("new_canon"), "changed"))
+    state = (F.when(F.col("new_text").isNull(), "missing")
+             .when(differ(F.col("old_text"), F.col("new_text")), "changed"))
     return both.select("entity", "id", state.alias("state"), "file", "line_no").where(F.col("state").isNotNull())

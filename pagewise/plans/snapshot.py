@@ -334,21 +334,37 @@ def timestamp_format_profile(spark: SparkSession, root: str) -> DataFrame:
     return df.groupBy("entity", form.alias("form")).agg(F.count(F.lit(1)).cast("bigint").alias("records"))
 
 
+def canonical(record) -> "F.Column":
+    """Order-free JSON text of a record (keys sorted at every level, last value of a repeated key)."""
+    return F.to_json(T.variant(record))
+
+
+def differ(a, b):
+    """True when two JSON texts are different JSON values; canonicalises only texts that differ."""
+    return (a != b) & (canonical(a) != canonical(b))
+
+
 def _id_records(ex: Export) -> DataFrame:
     return (ex.exported_objects.withColumn("id", J.integer_field("record", "id"))
-            .where(F.col("id").isNotNull())
-            .withColumn("canon", F.to_json(T.variant("record"))))
+            .where(F.col("id").isNotNull()))
 
 
 def repeated_records_in_run(spark: SparkSession, root: str) -> DataFrame:
     """Record ids a run exported more than once."""
     recs = _id_records(Export.at(spark, root))
-    return (recs.groupBy("run_id", "id").agg(
+    groups = (recs.groupBy("run_id", "id").agg(
         F.count(F.lit(1)).cast("bigint").alias("occurrences"),
         F.min("record_no").alias("first_record_no"),
         F.max("record_no").alias("last_record_no"),
-        (F.min("canon") == F.max("canon")).alias("identical"))
+        (F.min("record") == F.max("record")).alias("_same_text"))
         .where(F.col("occurrences") > 1))
+    # only groups whose texts differ need the order-free comparison
+    unsure = groups.where(~F.col("_same_text")).select("run_id", "id")
+    canon = (recs.join(unsure, ["run_id", "id"], "left_semi")
+             .groupBy("run_id", "id").agg((F.min(canonical("record")) == F.max(canonical("record"))).alias("_same")))
+    return (groups.join(canon, ["run_id", "id"], "left")
+            .select("run_id", "id", "occurrences", "first_record_no", "last_record_no",
+                    (F.col("_same_text") | F.coalesce(F.col("_same"), F.lit(False))).alias("identical")))
 
 
 def records_changed_between_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -361,11 +377,11 @@ def records_changed_between_runs(spark: SparkSession, root: str) -> DataFrame:
     pairs = (full.withColumn("prev_run_id", F.lag("run_id").over(order))
              .where(F.col("prev_run_id").isNotNull()).select("run_id", "prev_run_id", "entity"))
     recs = (_id_records(ex).join(full.select("run_id"), "run_id")
-            .groupBy("run_id", "id").agg(F.max_by("canon", "record_no").alias("canon")))
+            .groupBy("run_id", "id").agg(F.max_by("record", "record_no").alias("text")))
     cur = recs.join(pairs, "run_id")
-    prev = (recs.withColumnRenamed("run_id", "prev_run_id").withColumnRenamed("canon", "prev_canon")
+    prev = (recs.withColumnRenamed("run_id", "prev_run_id").withColumnRenamed("text", "prev_text")
             .join(pairs, "prev_run_id"))
     both = cur.join(prev, ["run_id", "prev_run_id", "entity", "id"], "full_outer")
-    change = (F.when(F.col("prev_canon").isNull(), "added").when(F.col("canon").isNull(), "removed")
-              .when(F.col("canon") != F.col("prev_canon"), "changed"))
+    change = (F.when(F.col("prev_text").isNull(), "added").when(F.col("text").isNull(), "removed")
+              .when(differ(F.col("text"), F.col("prev_text")), "changed"))
     return both.select("run_id", "prev_run_id", "entity", "id", change.alias("change")).where(F.col("change").isNotNull())
