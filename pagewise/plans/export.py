@@ -79,9 +79,12 @@ class Export:
     # ---- records -----------------------------------------------------------
     @cached_property
     def numbered(self) -> DataFrame:
-        """Kept pages of good runs with the record offset of each page."""
-        kept = self.kept.join(self.good_runs.select("run_id", "max_records"), "run_id")
-        return records.page_offsets(kept)
+        """Kept pages of good runs with the record offset of each page (light rows, landed once)."""
+        def build():
+            kept = self.kept.join(self.good_runs.select("run_id", "max_records"), "run_id")
+            return records.page_offsets(kept)
+        inputs = [self.landing.path(t) for t in ("api_pages", "export_runs", "entity_specs")]
+        return tables.landed(build, "page-plan", self.landing.spark, inputs)
 
     @cached_property
     def page_exports(self) -> DataFrame:
@@ -127,7 +130,10 @@ class Export:
 
     @cached_property
     def header(self) -> DataFrame:
-        return columns.discover_keys(self.exported_objects)
+        """Each run's header (one row per run and key), landed once."""
+        inputs = [self.landing.path(t) for t in ("api_pages", "export_runs", "entity_specs")]
+        return tables.landed(lambda: columns.discover_keys(self.exported_objects), "headers",
+                             self.landing.spark, inputs)
 
     @cached_property
     def summary(self) -> DataFrame:
