@@ -75,3 +75,9 @@ def test_export_files_round_trip(spark):
             header = [r["key"] for r in cells.where(f"run_id = {s['run_id']}").select("col", "key").distinct()
                       .orderBy("col").collect()]
             assert back.columns == header
+            by_record = {}
+            for r in cells.where(f"run_id = {s['run_id']}").collect():
+                by_record.setdefault(r["record_no"], {})[r["col"]] = r["cell"]
+            want = sorted((tuple(v[c] for c in range(len(header))) for v in by_record.values()), key=repr)
+            got = sorted((tuple(r) for r in back.collect()), key=repr)
+            assert got == want
