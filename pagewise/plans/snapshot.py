@@ -385,3 +385,26 @@ def records_changed_between_runs(spark: SparkSession, root: str) -> DataFrame:
     change = (F.when(F.col("prev_text").isNull(), "added").when(F.col("text").isNull(), "removed")
               .when(differ(F.col("text"), F.col("prev_text")), "changed"))
     return both.select("run_id", "prev_run_id", "entity", "id", change.alias("change")).where(F.col("change").isNotNull())
+
+
+TYPED_TABLES = {
+    "contacts": typed_contacts, "jobs": typed_jobs, "activities": typed_activities, "tasks": typed_tasks,
+    "contracts": typed_contracts, "invoices": typed_invoices, "estimate_lines": typed_estimate_lines,
+}
+
+
+def register_entity_views(spark: SparkSession, root: str) -> list[str]:
+    """Register SQL views: each catalog entity's current records under its name, typed tables as ``typed_<name>``.
+
+    The entity names come from the catalog (a few dozen rows), so this is the
+    only value brought to the driver; the views themselves are lazy plans.
+    """
+    snap = Snapshot.at(spark, root)
+    names = [r["entity"] for r in snap.export.landing.specs.select("entity").distinct().collect()]
+    for name in names:
+        (snap.current.where(F.col("entity") == name)
+         .select("id", "record", "last_update", "run_id", "record_no", "n_versions")
+         .createOrReplaceTempView(name))
+    for name, job in TYPED_TABLES.items():
+        job(spark, root).createOrReplaceTempView(f"typed_{name}")
+    return sorted(names) + sorted(f"typed_{n}" for n in TYPED_TABLES)

@@ -66,3 +66,13 @@ def test_typed_tables(spark, case, job):
     assert got.keys() == want.keys()
     bad = [k for k in want if got[k] != want[k]]
     assert not bad, [(k, got[k], want[k]) for k in bad[:3]]
+
+
+def test_entity_views_answer_sql(spark, case):
+    root, m, snap = case
+    views = S.register_entity_views(spark, root)
+    assert "contacts" in views and "typed_invoices" in views
+    n = spark.sql("SELECT count(*) AS n FROM contacts").collect()[0]["n"]
+    assert n == sum(1 for k in snap if k[0] == "contacts")
+    joined = spark.sql("SELECT count(*) AS n FROM typed_invoices i JOIN typed_contacts c ON i.contact_id = c.id")
+    assert joined.collect()[0]["n"] >= 0
