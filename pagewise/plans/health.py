@@ -239,14 +239,17 @@ def resume_interrupted_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entity_header_union(spark: SparkSession, root: str) -> DataFrame:
-    """One CSV header per entity across its runs, keys in first-seen order."""
+    """One CSV header per entity across its runs, keys in first-seen order.
+
+    Built from the per-run headers: inside a run, header order is first-seen
+    order, so a key's first occurrence for the entity is its smallest
+    (run start, run id, column) over the runs holding it.
+    """
     ex = Export.at(spark, root)
-    recs = ex.exported_objects.join(ex.good_runs.select("run_id", "started_at"), "run_id")
-    keys = columns.record_keys(recs, ["entity", "run_id", "started_at", "record_no"])
-    per_run = keys.groupBy("entity", "key", "run_id").agg(
-        F.min(F.struct("started_at", "run_id", "record_no", "key_pos")).alias("_first"))
+    per_run = ex.header.join(ex.good_runs.select("run_id", "entity", "started_at"), "run_id")
     per_key = per_run.groupBy("entity", "key").agg(
-        F.min("_first").alias("_first"), F.count(F.lit(1)).cast("bigint").alias("runs"))
+        F.min(F.struct("started_at", "run_id", "col")).alias("_first"),
+        F.count(F.lit(1)).cast("bigint").alias("runs"))
     order = Window.partitionBy("entity").orderBy("_first")
     return per_key.select("entity", "key", (F.row_number().over(order) - 1).cast("int").alias("col"), "runs")
 
