@@ -60,12 +60,18 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
     return tuple(sorted(parts))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def landed(build: Callable[[], DataFrame], name: str, spark: SparkSession, inputs: list[str],
            partition_by: list[str] | None = None) -> DataFrame:
     """The intermediate ``build()`` of ``inputs``, written once per session and input state."""
     key = (id(spark), name, fingerprint(spark, inputs))
     hit = _LANDED.get(key)
-    if hit is not None:
+    if hit is not None and _exists(spark, f"{hit[0]}/_SUCCESS"):
         path, schema, cols = hit
         return spark.read.schema(schema).parquet(path).select(*cols)
     df = build()

@@ -29,3 +29,24 @@ def test_within_limit(spark):
     got = sorted((r["run_id"], r["record_no"]) for r in records.within_limit(df).collect())
     assert got == [(1, 0), (1, 1), (1, 2), (2, 0), (2, 1), (2, 2), (2, 3)]
     assert records.within_limit(df.where(F.col("run_id") == 1)).count() == 3
+
+
+def test_landed_tables_are_reused_and_rebuilt(spark, tmp_path):
+    import shutil
+
+    from pagewise.sinks import tables
+
+    src = tmp_path / "in.parquet"
+    spark.range(10).write.parquet(str(src))
+    calls = []
+
+    def build():
+        calls.append(1)
+        return spark.read.parquet(str(src)).withColumn("twice", F.col("id") * 2)
+
+    first = tables.landed(build, "probe", spark, [str(src)])
+    again = tables.landed(build, "probe", spark, [str(src)])
+    assert len(calls) == 1 and sorted(r["twice"] for r in again.collect()) == list(range(0, 20, 2))
+    shutil.rmtree(first.inputFiles()[0].replace("file:", "").rsplit("/", 1)[0])
+    rebuilt = tables.landed(build, "probe", spark, [str(src)])
+    assert len(calls) == 2 and rebuilt.count() == 10
