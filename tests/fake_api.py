@@ -1,7 +1,7 @@
 """A made-up list API answering from memory, injected as the HTTP transport in tests."""
 
 import json
-from urllib.parse import urlencode
+from urllib.parse import parse_qs, urlencode
 
 
 class FakeApi:
@@ -19,6 +19,9 @@ class FakeApi:
         path = "/" + url.split("://", 1)[-1].split("/", 1)[-1].split("?")[0]
         if path in self.fail:
             return 500, url, "upstream error"
+        if method == "GET" and not params and "?" in url:
+            params = {k: v[-1] for k, v in parse_qs(url.split("?", 1)[1]).items()}
+            url = url.split("?", 1)[0]
         args = params if method == "GET" else body
         skip, take = int(args["skip"]), int(args["take"])
         n = self.rows.get(path, 0)

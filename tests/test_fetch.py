@@ -89,3 +89,27 @@ def test_resume_continues_from_next_page(spark):
     landed = spark.read.parquet(pages_dir)
     assert landed.where("page_no <= 1").count() == before
     assert {r["n_records"] for r in export.export_record_count(spark, root).collect()} == {45}
+
+
+def test_retry_failed_pages_lands_new_attempts(spark):
+    root = _folder(spark, [(5, "contacts", "https://api.example.test", 10, None, None, None, None, 1, T0)])
+    conn = http.Connection("", api_key_env="PAGEWISE_TEST_KEY", transport="fake_api:FakeApi",
+                           transport_args=json.dumps({"rows": {"/api/contacts": 25}}))
+    pages_dir = os.path.join(root, "api_pages.parquet")
+    fetch.fetch_until_end(spark, root, conn, pages_dir)
+    landed = spark.read.parquet(pages_dir)
+    # made-up failure: page 1 answered 429 instead of its records
+    from pyspark.sql import functions as F
+    broken = landed.withColumn("status", F.when(F.col("page_no") == 1, 429).otherwise(F.col("status"))) \
+                   .withColumn("body", F.when(F.col("page_no") == 1, '{"message":"slow down"}').otherwise(F.col("body")))
+    copy = os.path.join(root, "broken")
+    broken.write.parquet(copy)
+    import shutil
+    shutil.rmtree(pages_dir)
+    spark.read.parquet(copy).write.partitionBy("entity").parquet(pages_dir)
+    assert {r["outcome"] for r in export.export_run_summary(spark, root).collect()} == {"failed"}
+    fetch.retry_failed_pages(spark, root, conn, pages_dir, rounds=2, backoff=0.0)
+    after = spark.read.parquet(pages_dir).where("page_no = 1")
+    assert sorted(r["attempt"] for r in after.collect()) == [1, 2]
+    summary = export.export_run_summary(spark, root).collect()[0]
+    assert (summary["outcome"], summary["n_records"]) == ("exported", 25)
