@@ -286,3 +286,33 @@ def export_files(spark: SparkSession, root: str, out_root: str) -> DataFrame:
         "output", "record_no", files.csv_line(F.col("cells")).alias("line"), files.csv_line(F.col("keys")).alias("header"))
     files.write_csv(rows, out_root, [o for o, f in empty.items() if f == "csv"])
     return summary.select("run_id", "entity", "format", "output", "outcome", "reason", "n_records", "complete")
+
+
+def _unescape(text):
+    """Undo one layer of %XX escaping; a literal '+' stays a '+'."""
+    return F.call_function("url_decode", F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def file_manifest(spark: SparkSession, out_root: str) -> DataFrame:
+    """Per written part file under an export root: its output, lines and UTF-8 bytes (line ends included).
+
+    File names arrive URI-encoded on top of the partition folder's escaping,
+    so the output path is unescaped twice.
+    """
+    text = spark.read.option("lineSep", "\n").text(out_root).withColumn("file", F.input_file_name())
+    name = F.regexp_extract("file", r"/output=([^/]+)/[^/]+$", 1)
+    return (text.groupBy("file").agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
+                                     F.sum(F.octet_length("value") + 1).cast("bigint").alias("bytes"))
+            .select(_unescape(_unescape(name)).alias("output"),
+                    F.regexp_extract("file", r"([^/]+)$", 1).alias("part"), "lines", "bytes"))
+
+
+def export_file_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Export every eligible run into a fresh folder and list the written part files.
+
+    For JSON Lines outputs the lines of an output add up to its run's record
+    count; CSV outputs add one header line per part file.
+    """
+    out = tables.scratch_path(spark, "exports")
+    export_files(spark, root, out)
+    return file_manifest(spark, out)

@@ -81,3 +81,21 @@ def test_export_files_round_trip(spark):
             want = sorted((tuple(v[c] for c in range(len(header))) for v in by_record.values()), key=repr)
             got = sorted((tuple(r) for r in back.collect()), key=repr)
             assert got == want
+
+
+def test_file_manifest_adds_up(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    manifest = export.export_file_manifest(spark, root).collect()
+    lines = {}
+    parts = {}
+    for r in manifest:
+        lines[r["output"]] = lines.get(r["output"], 0) + r["lines"]
+        parts[r["output"]] = parts.get(r["output"], 0) + 1
+    started = {r["run_id"]: r["started_at"] for r in spark.read.parquet(f"{root}/export_runs.parquet").collect()}
+    best = {}
+    for s in export.export_run_summary(spark, root).where("outcome = 'exported'").collect():
+        if s["output"] not in best or (started[s["run_id"]], s["run_id"]) > best[s["output"]][0]:
+            best[s["output"]] = ((started[s["run_id"]], s["run_id"]), s)
+    for output, (_, s) in best.items():
+        header_lines = parts.get(output, 0) if s["format"] == "csv" else 0
+        assert lines.get(output, 0) == s["n_records"] + header_lines, output
