@@ -1,13 +1,8 @@
 """Duplicate contact clusters: connected components over shared email or phone.
 
-Contacts and their match keys form a bipartite graph (contact - key), so a key
-shared by many contacts is one node with many edges, never all pairs of its
-contacts.  Components are found by min-label propagation: each round a key
-takes the smallest label of its contacts (a partial aggregate, so a hot key
-splits across tasks) and each contact takes the smallest label of its keys.
-Rounds repeat until no label changes; each round's labels are checkpointed to
-the session's checkpoint folder so lineage stays short and a lost executor
-does not replay earlier rounds.
+Each match key links its contacts to the smallest contact id among them, a
+partial aggregate, so a key shared by many contacts gives one link per contact
+and never all pairs.  The components of those links are the clusters.
 """
 
 from __future__ import annotations
@@ -15,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise import session
 from pagewise.functions import json as J
+from pagewise.operators.components import connected_components
 from pagewise.plans.snapshot import typed_contacts
 
-MAX_ROUNDS = 64
-
 
 def match_keys(contacts: DataFrame) -> DataFrame:
     """(id, key) edges: normalised email and digits-only phone, empty values dropped."""
@@ -31,24 +24,13 @@ def match_keys(contacts: DataFrame) -> DataFrame:
     return keys.where(F.col("_v").isNotNull() & (F.col("_v") != "")).select("id", "key").distinct()
 
 
-def components(ids: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest member id of each node's connected component, via its keys."""
-    spark = ids.sparkSession
-    session.checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = edges.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("proposed"))
-        new = (labels.join(proposed, "id", "left")
-               .select("id", F.least("label", F.coalesce("proposed", "label")).alias("next"),
-                       F.col("label").alias("old"))
-               .checkpoint())
-        changed = new.where(F.col("next") != F.col("old")).limit(1).count()
-        labels = new.select("id", F.col("next").alias("label"))
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+    # a key links all its contacts to the smallest of them: a star, never all pairs
+    anchors = edges.groupBy("key").agg(F.min("id").alias("anchor"))
+    links = edges.join(anchors, "key").select("id", "anchor")
+    found = connected_components(links).withColumnRenamed("node", "id")
+    return ids.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("label"))
 
 
 def cluster(contacts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ any resource setting of the caller's session.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -27,19 +28,21 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir.
+    """The shared folder named by spark.checkpoint.dir, where jobs cut lineage.
 
-    Jobs that cut lineage write there.  A session without the setting (a local
-    test session) gets a fresh folder of its own under the system temp folder.
+    Only a session whose executors are threads of this process may leave it
+    unset: it gets a fresh folder under the system temp folder.  On a cluster
+    executors do not see each other's disks, so a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
+    if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="pagewise-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="pagewise-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return configured
 
 
 def build_session(master: str = "local[*]", app: str = "pagewise", shuffle_partitions: int = 8,
