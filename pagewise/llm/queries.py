@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.llm import mixing, tokens, top_products, toxicity, url_filter
+from pagewise.llm import mixing, near_copies, quality, secrets, tokens, top_products, toxicity, url_filter
 from pagewise.llm.text import bounded_batches, id_remainder, read
 from pagewise.sinks.tables import materialize
 
@@ -53,6 +53,32 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document and the smallest id of its group of near copies."""
+    bounded_batches(spark)
+    prints = materialize(read(spark, folder, "documents").select("doc_id", near_copies.fingerprint().alias("print")),
+                         "document-fingerprints")
+    return near_copies.groups(prints).select(
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials found in each document: counts, all spans, and a digest of those of the base kinds."""
+    found = secrets.scan(read(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda x: x["k"].isin([rule.kind for rule in secrets.BASE]))
+    return found.select(
+        "doc_id", *[F.size(F.filter("secrets", lambda x, kind=rule.kind: x["k"] == kind)).cast("bigint").alias(f"n_{rule.kind}")
+                    for rule in secrets.BASE],
+        F.sha2(secrets.written(base), 256).alias("base_sha256"), secrets.written(F.col("secrets")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule statistics of each document and whether it is good enough to keep."""
+    bounded_batches(spark)
+    return (quality.judge(read(spark, folder, "documents"), read(spark, folder, "labels"))
+            .drop("n_lines", "n_capitals", "n_marks"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that each document gives to a mix of all sources by weight."""
     bounded_batches(spark)

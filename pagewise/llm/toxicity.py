@@ -94,7 +94,7 @@ def _bags(text: bytes) -> list[tuple[np.ndarray, np.ndarray]]:
     return bags
 
 
-def fit(texts: list[bytes], labels: list[int], dim: int = 8, epochs: int = 6, rate: float = 1.0,
+def fit(texts: list[bytes], labels: list[int], dim: int = 8, steps: int = 20_000, rate: float = 1.0,
         seed: int = 7) -> ToxicityModel:
     """Train embeddings and softmax together, text by text, with Adagrad steps."""
     if not texts:
@@ -105,7 +105,7 @@ def fit(texts: list[bytes], labels: list[int], dim: int = 8, epochs: int = 6, ra
     soft, bias = rng.standard_normal(dim).astype(np.float32), 0.0
     soft_sq, bias_sq = 1.0, 1.0
     bags = [_bags(text) for text in texts]
-    for _ in range(epochs):
+    for _ in range(max(4, round(steps / len(bags)))):
         for i in rng.permutation(len(bags)):
             means = [share @ table[rows] for rows, share in bags[i]]
             best = int(np.argmax([mean @ soft for mean in means]))
@@ -135,7 +135,10 @@ def train(docs: DataFrame, labels: DataFrame, toxic: int = 1000, clean: int = 20
     # at most toxic + clean rows of two numbers
     rows = (docs.select("doc_id", as_bytes("text").alias("text")).join(F.broadcast(chosen), "doc_id")
             .dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow())
-    return fit(rows["text"].to_pylist(), rows["toxic"].to_pylist())
+    labels = rows["toxic"].to_numpy()
+    # two clean texts for each toxic one, so that rare toxic texts still weigh
+    kept = np.flatnonzero((labels == 1) | (np.cumsum(labels == 0) <= max(100, 2 * labels.sum())))
+    return fit(rows["text"].take(kept).to_pylist(), labels[kept].tolist())
 
 
 def toxicity(model: ToxicityModel, text: str | Column = "text") -> Column:
