@@ -25,16 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Of rows that share an id and a fingerprint one stays as well.  Rows without
-    an id stay: nothing tells them apart.
+    Of repeated rows one stays as well.  Rows without an id stay: nothing names
+    the group they would stand for.
     """
     bounded_batches(spark)
-    marked = docs.withColumn("_print", near_copies.fingerprint())
-    prints = materialize(marked.select("doc_id", F.col("_print").alias("print")), "document-fingerprints")
-    first = (near_copies.groups(prints).where("doc_id = component_id")
-             .groupBy("doc_id").agg(F.min("print").alias("_kept")).withColumnRenamed("doc_id", "_id"))
-    kept = docs.join(first, docs["doc_id"] == first["_id"]).select(*[docs[c] for c in docs.columns])
-    return kept.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    prints = materialize(docs.select("doc_id", near_copies.fingerprint().alias("print")), "document-fingerprints")
+    first = (near_copies.groups(prints).where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct())
+    kept = docs.join(first, docs["doc_id"] == first["_id"], "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id IS NULL"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.llm import mixing, near_copies, quality, secrets, tokens, top_products, toxicity, url_filter
+from pagewise.llm import language_model, mixing, near_copies, quality, repeated_passages, secrets, tokens, top_products, toxicity, url_filter
 from pagewise.llm.text import bounded_batches, id_remainder, read
 from pagewise.sinks.tables import materialize
 
@@ -67,7 +67,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.scan(read(spark, folder, "documents").select("doc_id", "text"))
     base = F.filter("secrets", lambda x: x["k"].isin([rule.kind for rule in secrets.BASE]))
     return found.select(
-        "doc_id", *[F.size(F.filter("secrets", lambda x, kind=rule.kind: x["k"] == kind)).cast("bigint").alias(f"n_{rule.kind}")
+        "doc_id", *[F.size(F.filter("secrets", lambda x: x["k"] == rule.kind)).cast("bigint").alias(f"n_{rule.kind}")
                     for rule in secrets.BASE],
         F.sha2(secrets.written(base), 256).alias("base_sha256"), secrets.written(F.col("secrets")).alias("spans"))
 
@@ -79,6 +79,23 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
             .drop("n_lines", "n_capitals", "n_marks"))
 
 
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that a document with a smaller id has."""
+    bounded_batches(spark)
+    return repeated_passages.without_repeats(read(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under word counts alone and under the n-gram model; a tenth is held out."""
+    bounded_batches(spark)
+    docs = read(spark, folder, "documents")
+    model = language_model.train(docs.where(id_remainder("doc_id", 10) != 0))
+    return language_model.score(docs, model).select(
+        "doc_id", F.coalesce(id_remainder("doc_id", 10) == 0, F.lit(True)).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that each document gives to a mix of all sources by weight."""
     bounded_batches(spark)
