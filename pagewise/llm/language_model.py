@@ -56,6 +56,20 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return kept
 
 
+def _values(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other) -> np.ndarray:
+    """Value of each wanted key in a table with sorted keys, ``other`` where it has none."""
+    if not len(keys):
+        return np.broadcast_to(other, len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], other)
+
+
+def _sorted_table(rows: DataFrame, key: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts n of a table of bounded size, sorted by key."""
+    table = rows.orderBy(key).select(key, "n").toArrow()
+    return table[key].to_numpy().astype(kind), table["n"].to_numpy()
+
+
 @dataclass(frozen=True)
 class Model:
     """Arrays for lookups by binary search, and the table of all word counts."""
@@ -64,7 +78,8 @@ class Model:
     distinct: int
     words: np.ndarray  # hashes, sorted
     counts: np.ndarray  # of these words
-    symbols: np.ndarray  # of these words; 0 is the one that rare words share
+    own: np.ndarray  # hashes, sorted, of the words with a symbol of their own
+    symbols: np.ndarray  # of these words; 0 is the one that all others share
     rare: tuple[int, int]  # tokens and distinct words that share symbol 0
     log_symbol: np.ndarray
     pairs: np.ndarray  # first symbol * SYMBOLS + second, sorted
@@ -74,20 +89,12 @@ class Model:
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count, -1 where the word isn't among ``words``, and symbol of each token."""
-        if not len(self.words):
-            return np.full(len(tokens), -1), np.zeros(len(tokens), np.int64)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        known = self.words[at] == tokens
-        return np.where(known, self.counts[at], -1), np.where(known, self.symbols[at], 0)
+        return _values(self.words, self.counts, tokens, -1), _values(self.own, self.symbols, tokens, 0)
 
     def log_next(self, before: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """log10 probability of each symbol after another."""
-        backed = self.log_backoff[before] + self.log_symbol[symbol]
-        if not len(self.pairs):
-            return backed
-        key = before * SYMBOLS + symbol
-        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == key, self.log_pair[at], backed)
+        return _values(self.pairs, self.log_pair, (before * SYMBOLS + symbol).astype(np.uint32),
+                       self.log_backoff[before] + self.log_symbol[symbol])
 
     def log_word(self, count: np.ndarray | float) -> np.ndarray:
         """log10 probability of a word by its count alone."""
@@ -124,12 +131,10 @@ def train(docs: DataFrame, symbols: int = SYMBOLS, words: int = WORDS, pairs: in
     table = materialize(texts.mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")),
                         "word-counts")
     tokens, distinct, once = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
-    head = _most_frequent(table, words).toPandas().sort_values("word")
-    word, n = head["word"].to_numpy(np.int64), head["n"].to_numpy(np.int64)
-    symbol = np.zeros(len(word), np.int64)
-    own = np.lexsort((word, -n))[:symbols - 1]
-    symbol[own] = np.arange(1, len(own) + 1)
-    of_symbol = np.r_[tokens - n[own].sum(), n[own]].astype(float)
+    word, n = _sorted_table(_most_frequent(table, words), "word", np.int64)
+    named = np.sort(np.lexsort((word, -n))[:symbols - 1])
+    own, symbol = word[named], np.arange(1, len(named) + 1)
+    of_symbol = np.r_[tokens - n[named].sum(dtype=np.int64), n[named]].astype(float)
     unseen = max(1, once)  # as many tokens as words seen once are expected to be new
     share = (of_symbol + np.r_[unseen, np.zeros(len(own))]) / (tokens + unseen)
 
@@ -138,8 +143,7 @@ def train(docs: DataFrame, symbols: int = SYMBOLS, words: int = WORDS, pairs: in
             keys = [np.empty(0, np.int64)]
             for text in batch["text"].to_pylist():
                 token = np.r_[END, hashed(text)]
-                at = np.minimum(np.searchsorted(word, token), len(word) - 1)
-                found = np.where(word[at] == token, symbol[at], 0)
+                found = _values(own, symbol, token, 0)
                 keys.append(found[:-1] * SYMBOLS + found[1:])
             key, times = np.unique(np.concatenate(keys), return_counts=True)
             lot = key % LOTS
@@ -157,13 +161,14 @@ def train(docs: DataFrame, symbols: int = SYMBOLS, words: int = WORDS, pairs: in
     few = np.zeros(_K + 2)
     for times, rows in counted.where(F.col("n") <= _K + 1).groupBy("n").count().collect():
         few[times] = rows
-    kept = _most_frequent(counted, pairs).toPandas().sort_values("pair")
-    return Model(int(tokens), int(distinct), word, n, symbol, (int(of_symbol[0]), int(distinct - len(own))), np.log10(share),
-                 *_backoff(kept["pair"].to_numpy(np.int64), kept["n"].to_numpy(np.int64), of_symbol, share, discounts(few)), table)
+    pair, times = _sorted_table(_most_frequent(counted, pairs), "pair", np.uint32)
+    log_pair, log_backoff = _backoff(pair, times, of_symbol, share, discounts(few))
+    return Model(int(tokens), int(distinct), word, n, own, symbol, (int(of_symbol[0]), int(distinct - len(own))), np.log10(share),
+                 pair, log_pair, log_backoff, table)
 
 
 def _backoff(pair: np.ndarray, n: np.ndarray, of_symbol: np.ndarray, share: np.ndarray, kept: np.ndarray):
-    """Pairs, their log10 probabilities, and the log10 backoff weight of every first symbol."""
+    """log10 probability of every pair, and log10 backoff weight of every first symbol."""
     first, second = pair // SYMBOLS, pair % SYMBOLS
     # every token but none of the end tokens before a text's first word is followed by one, and those are
     probability = n * kept[np.where(n > _K, 0, n)] / np.maximum(of_symbol[first], 1)
@@ -173,7 +178,7 @@ def _backoff(pair: np.ndarray, n: np.ndarray, of_symbol: np.ndarray, share: np.n
     full = given > 1 - 1e-9  # nothing left for other symbols: make room for one more token
     whole = np.where(every, 1.0, np.where(full, of_symbol / (of_symbol + 1), given))
     probability = probability * (whole / np.maximum(given, 1e-300))[first]
-    return pair, np.log10(probability), np.log10(np.where(every, 1e-300, 1 - whole) / np.where(every, 1.0, other))
+    return np.log10(probability), np.log10(np.where(every, 1e-300, 1 - whole) / np.where(every, 1.0, other))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
