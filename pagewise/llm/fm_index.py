@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# the bits below each bit of a word
+_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     """Start positions sorted by their next ``depth`` symbols at least."""
@@ -57,10 +60,11 @@ class FMIndex:
 
     def _through(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Where positions of the transform lead when they follow a symbol through all levels."""
-        for level, bits, counts, zeros in zip(reversed(range(self.levels)), self.bits, self.counts, self.zeros, strict=True):
+        right = (symbol[None, :] >> np.arange(self.levels - 1, -1, -1)[:, None] & 1).astype(bool)
+        for goes_right, bits, counts, zeros in zip(right, self.bits, self.counts, self.zeros, strict=True):
             word = at >> 6
-            ones = counts[word] + np.bitwise_count(bits[word] & ((np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)))
-            at = np.where(symbol >> level & 1, zeros + ones, at - ones)
+            ones = counts[word] + np.bitwise_count(bits[word] & _BELOW[at & 63])
+            at = np.where(goes_right, zeros + ones, at - ones)
         return at
 
     def extend(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,9 @@ from pagewise.sinks.tables import materialize
 
 WINDOW = 50
 GRAM = 8
-SHARD_RUNS = 10_000
+SHARD_RUNS = 30_000
+PROBE = 4
+LONGEST = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,7 +43,7 @@ def _extreme(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def runs(words: list[bytes], window: int = WINDOW, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first word and end word of every run of windows with one key."""
+    """Key, first word and end word of every run of at most LONGEST windows with one key."""
     if len(words) < window:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     digest = xxhash.xxh3_64_intdigest
@@ -51,36 +53,54 @@ def runs(words: list[bytes], window: int = WINDOW, gram: int = GRAM) -> tuple[np
         code = (code ^ word[i:len(words) - gram + 1 + i]) * _ODD
         code ^= code >> np.uint64(32)
     key = _extreme(code, window - gram + 1, np.minimum).view(np.int64)
-    start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    number = np.arange(len(key))
+    since = number - np.maximum.accumulate(np.where(np.r_[True, key[1:] != key[:-1]], number, 0))
+    start = np.flatnonzero(since % LONGEST == 0)
     return key[start], start, np.r_[start[1:], len(key)] + window - 1
 
 
-def covered(contents: list[list[bytes]], owner: np.ndarray, window: int = WINDOW) -> list[list[tuple[int, int]]]:
-    """For each distinct run, the stretches covered by windows that a run of a smaller owner has too."""
+def covered(contents: list[list[bytes]], owner: np.ndarray, ask: np.ndarray, window: int = WINDOW) -> list[list[tuple[int, int]]]:
+    """For each distinct run, the stretches covered by windows that a run of a smaller owner has too; empty unless asked."""
     size = np.array([len(words) for words in contents])
+    owner = np.unique(owner, return_inverse=True)[1].astype(np.int32)
     known: dict[bytes, int] = {}
     # symbol 0 ends each run
     symbols = np.array([s for words in contents for s in (*[known.setdefault(w, len(known) + 1) for w in words], 0)], np.int64)
     start = np.cumsum(size + 1) - size - 1
     index = FMIndex(symbols, np.repeat(owner, size + 1), int(size.max()) + 1)
     found: list[list[tuple[int, int]]] = [[] for _ in contents]
-    run = np.arange(len(contents))
-    end = size - 1
-    at, low, high = end.copy(), np.zeros(len(run), np.int64), np.full(len(run), index.size)
+    # Windows are decided from the last to the first. `top` is the last start still open, `back` the last end.
+    # A search goes left from `end`. What lies left of a found or failed part is mostly foreign to its right side,
+    # so probes of `top` and a few words after it, doubled while they are found, come before the next whole search.
+    # One that fails rules out all windows around it.
+    run = np.flatnonzero(ask)
+    end, back, top = size[run] - 1, size[run] - 1, size[run] - window
+    at, low, high = end, np.zeros(len(run), np.int64), np.full(len(run), index.size)
+    probe, reach = np.zeros(len(run), bool), np.full(len(run), PROBE)
     while len(run):
         low, high = index.extend(symbols[start[run] + at], low, high)
         earlier = index.smallest(low, high) < owner[run]  # never empty: the run itself is there
-        stop = ~earlier | (at == 0)
+        through = probe & earlier & (at <= top)
+        missed = probe & ~earlier
+        done = ~probe & (~earlier | (at == 0))
         first = np.where(earlier, at, at + 1)
-        hit = stop & (end - first + 1 >= window)
+        hit = done & (end - first + 1 >= window)
         for r, a, b in zip(run[hit].tolist(), first[hit].tolist(), end[hit].tolist(), strict=True):
             found[r].append((a, b + 1))
-        # a failed search rules out every window around the failed part: go on with the next that misses it
-        end = np.where(hit, first + window - 2, np.where(stop, end - 1, end))
-        at = np.where(stop, end, at - 1)
-        low, high = np.where(stop, 0, low), np.where(stop, index.size, high)
-        open_ = ~(stop & earlier) & (end >= window - 1)
-        run, end, at, low, high = (x[open_] for x in (run, end, at, low, high))
+        back = np.where(missed | done, end - 1, back)
+        top = np.where(done, first - 1, top)
+        top = np.minimum(top, back - window + 1)
+        back = np.minimum(back, top + window - 1)
+        fresh = through | missed | done
+        reach = np.where(through, 2 * reach, np.where(fresh, PROBE, reach))
+        probe = np.where(fresh, (done | through) & (top + reach - 1 < back), probe)
+        end = np.where(fresh, np.where(probe, top + reach - 1, back), end)
+        at = np.where(fresh, end, at - 1)
+        low, high = np.where(fresh, 0, low), np.where(fresh, index.size, high)
+        if (top < 0).any():
+            keep = top >= 0
+            run, end, back, top, at, low, high, probe, reach = (
+                x[keep] for x in (run, end, back, top, at, low, high, probe, reach))
     return found
 
 
@@ -110,20 +130,26 @@ def repeated_stretches(docs: DataFrame, shard_runs: int = SHARD_RUNS) -> DataFra
                 words = text.split()
                 key, start, end = runs(words)
                 for i in np.flatnonzero(np.isin(key, own)).tolist():
-                    rows.append((int(key[i]) % shards, doc, version, int(start[i]), b" ".join(words[start[i]:end[i]])))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
+                    rows.append((int(key[i]) % shards, int(key[i]), doc, version, int(start[i]), b" ".join(words[start[i]:end[i]])))
+            columns = list(zip(*rows, strict=True)) or [()] * 6
             for at in range(0, max(1, len(rows)), 10_000):
-                yield pa.record_batch([pa.array(c[at:at + 10_000], t) for c, t in zip(columns, (*[pa.int64()] * 4, pa.binary()), strict=True)],
-                                      ["shard", "doc_id", "version", "start", "words"])
+                yield pa.record_batch([pa.array(c[at:at + 10_000], t) for c, t in zip(columns, (*[pa.int64()] * 5, pa.binary()), strict=True)],
+                                      ["shard", "key", "doc_id", "version", "start", "words"])
 
     def search(shard: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         doc, version, start = (table[c].to_pylist() for c in ("doc_id", "version", "start"))
         text = table["words"].to_pylist()
         owner: dict[bytes, int] = {}
-        for d, t in zip(doc, text, strict=True):
+        first: dict[int, int] = {}
+        key_of: dict[bytes, int] = {}
+        for k, d, t in zip(table["key"].to_pylist(), doc, text, strict=True):
             owner[t] = min(d, owner.get(t, d))
+            first[k] = min(d, first.get(k, d))
+            key_of[t] = k
         place = {t: i for i, t in enumerate(owner)}
-        found = covered([t.split() for t in owner], np.array(list(owner.values()), np.int64))
+        # equal windows have one key, so nothing is earlier than the first owner of a key
+        found = covered([t.split() for t in owner], np.array(list(owner.values()), np.int64),
+                        np.array([first[key_of[t]] < d for t, d in owner.items()]))
         rows = []
         for d, v, s, t in zip(doc, version, start, text, strict=True):
             stretches = [(0, t.count(b" ") + 1)] if owner[t] < d else found[place[t]]
@@ -132,7 +158,7 @@ def repeated_stretches(docs: DataFrame, shard_runs: int = SHARD_RUNS) -> DataFra
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["doc_id", "version", "first", "end"])
 
     return (named.join(wanted, ["doc_id", "version"]).select("doc_id", "version", as_bytes("text").alias("text"), "keys")
-            .mapInArrow(cut, "shard bigint, doc_id bigint, version bigint, start bigint, words binary")
+            .mapInArrow(cut, "shard bigint, key bigint, doc_id bigint, version bigint, start bigint, words binary")
             .groupBy("shard").applyInArrow(search, "doc_id bigint, version bigint, first bigint, end bigint"))
 
 
