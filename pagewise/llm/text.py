@@ -23,6 +23,6 @@ def as_bytes(column: str | Column) -> Column:
     return F.coalesce(column.cast("binary"), F.lit(b""))
 
 
-def bounded_batches(spark: SparkSession, size: str = "16m") -> None:
+def bounded_batches(spark: SparkSession, size: str = "4m") -> None:
     """Hand texts to Python in batches bounded by bytes, so that long texts don't pile up in a worker."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
