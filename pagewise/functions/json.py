@@ -36,8 +36,10 @@ def first_char(text: Column | str) -> Column:
 
 def is_json(text: Column | str) -> Column:
     """True when the text is exactly one valid JSON value; false for null."""
-    wrapped = F.from_json(F.concat(F.lit("["), col(text), F.lit("]")), "array<string>", STRICT)
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    alone = F.from_json(F.concat(F.lit("["), col(text), F.lit("]")), "array<string>", STRICT)
+    # the reader stops at a surplus bracket and ignores what follows: then the second element is missing
+    followed = F.from_json(F.concat(F.lit("["), col(text), F.lit(",0]")), "array<string>", STRICT)
+    return F.coalesce((F.size(alone) == 1) & (F.size(followed) == 2), F.lit(False))
 
 
 def json_type(text: Column | str) -> Column:

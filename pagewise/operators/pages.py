@@ -59,11 +59,13 @@ def _exact_elements(df: DataFrame, b) -> DataFrame:
     """Give every element exact JSON text.
 
     The string reader returns string elements without quotes and null elements
-    as null.  Arrays holding an element that does not start with '{' are read
-    again through the variant parser to learn element types; string elements
+    as null.  Arrays holding an element that does not start with '{', or a
+    string that does, are read again through the variant parser to learn element types; string elements
     then take the variant's JSON rendering, which has the quotes.
     """
-    suspicious = F.exists("_raw", lambda e: e.isNull() | ~e.startswith("{"))
+    # a string element may itself start with a brace, plain or escaped
+    suspicious = (F.exists("_raw", lambda e: e.isNull() | ~e.startswith("{"))
+                  | b.rlike(r'[\[,][ \t\r\n]*"(\{|\\u007[bB])'))
     variant = F.call_function("try_parse_json", b)
     elems = None
     for shape, path in SHAPE_PATHS.items():

@@ -69,7 +69,7 @@ def run_audit_report(spark: SparkSession, root: str) -> DataFrame:
     per_page = lands.groupBy("run_id", "page_no").agg(
         F.count(F.lit(1)).alias("landings"),
         F.sum(_is_error().cast("int")).alias("failed"),
-        F.sum((F.col("status") == 429).cast("int")).alias("limited"),
+        F.count_if(F.col("status") == 429).alias("limited"),
         F.min("fetched_at").alias("first_fetch"),
         F.max("fetched_at").alias("last_fetch"),
         F.max_by("body_bytes", final_order).alias("final_bytes"))

@@ -72,13 +72,13 @@ def fetch_stripe(opts: dict, stripe: int, stripes: int, start: int = 0):
     transport = conn.open()
     headers = conn.auth_headers()
     run_id = int(opts.get("run_id", "0"))
-    max_pages = int(opts.get("max_pages") or "1000000")
+    max_pages = int(opts["max_pages"]) if opts.get("max_pages") else None
     page_no = start + stripe
     while True:
         req = page_request(opts, page_no)
         if req is None:
             return
-        if page_no >= max_pages:
+        if max_pages is not None and page_no >= max_pages:
             raise RuntimeError(f"stripe passed max_pages={max_pages}")
         method, params, body, requested = req
         status, url, text = transport.send(method, conn.url(opts["path"]), headers, params, body)
