@@ -83,6 +83,16 @@ def run_audit_report(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum("final_bytes"), F.lit(0)).cast("bigint").alias("body_bytes"))
 
 
+def run_fetch_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Landings and rate-limited landings per run and UTC minute, late arrivals in the minute of their fetch."""
+    # a landing written twice is equal in these columns too
+    lands = Landing.at(spark, root).pages.select("page_id", "run_id", "fetched_at", "status").distinct()
+    minute = F.timestamp_seconds(F.floor(F.unix_micros("fetched_at") / 60_000_000) * 60)
+    return lands.groupBy("run_id", minute.alias("minute")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("landings"),
+        F.count_if(F.col("status") == 429).cast("bigint").alias("rate_limited"))
+
+
 def daily_fetch_stats(spark: SparkSession, root: str) -> DataFrame:
     """API health per UTC day and entity."""
     lands = _landings(Landing.at(spark, root))
