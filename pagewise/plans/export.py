@@ -24,6 +24,13 @@ from pagewise.sinks import tables
 from pagewise.sources.landing import Landing
 
 
+def with_output(run_rows: DataFrame) -> DataFrame:
+    """Runs with their format and output path, defaults filled in."""
+    fmt = F.coalesce(runs.normalized_format(), F.lit("jsonl"))
+    return (run_rows.withColumn("format", fmt)
+            .withColumn("output", F.coalesce(F.col("output"), F.concat("entity", F.lit("."), "format"))))
+
+
 class Export:
     def __init__(self, landing: Landing):
         self.landing = landing
@@ -138,9 +145,7 @@ class Export:
     @cached_property
     def summary(self) -> DataFrame:
         v = self.verdicts
-        fmt = F.coalesce(runs.normalized_format(), F.lit("jsonl"))
-        df = (v.withColumn("format", fmt)
-               .withColumn("output", F.coalesce(F.col("output"), F.concat("entity", F.lit("."), "format")))
+        df = (with_output(v)
                .join(self.failures, "run_id", "left")
                .join(self.run_totals.select("run_id", "n_available", F.col("n_records").alias("_n"),
                                             "has_non_object"), "run_id", "left")
@@ -263,8 +268,8 @@ def export_files(spark: SparkSession, root: str, out_root: str) -> DataFrame:
 
     Invalid runs are rejected before anything is read for them, failed runs
     and runs holding a non-object record write nothing, and each written run's
-    folder is replaced whole.  Returns the run summary, with the written record
-    count of every exported run.
+    folder is replaced whole.  Returns the run summary; record counts are taken
+    from the written files, but for runs whose output a later run replaced.
     """
     from pagewise.sinks import files
 
@@ -285,6 +290,9 @@ def export_files(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     rows = wide.join(targets.select("run_id", "output"), "run_id").select(
         "output", "record_no", files.csv_line(F.col("cells")).alias("line"), files.csv_line(F.col("keys")).alias("header"))
     files.write_csv(rows, out_root, [o for o, f in empty.items() if f == "csv"])
+    written = survivors.join(files.written_records(spark, out_root, survivors), "output").select("run_id", "written")
+    summary = tables.materialize(summary.join(written, "run_id", "left")
+                                 .withColumn("n_records", F.coalesce("written", "n_records")), "written-summary")
     return summary.select("run_id", "entity", "format", "output", "outcome", "reason", "n_records", "complete")
 
 

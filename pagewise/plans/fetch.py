@@ -13,10 +13,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.operators import pages, runs
+from pagewise.operators import runs
 from pagewise.plans.export import Export
 from pagewise.plans.health import render_page_requests
 from pagewise.plans.requests import validate_requests
+from pagewise.sinks import tables
 from pagewise.sources import http, paged_rest
 from pagewise.sources.landing import Landing
 
@@ -38,7 +39,8 @@ def fetch_until_end(spark: SparkSession, root: str, connection: http.Connection,
         valid = valid.where(F.col("run_id").isin(run_ids))
     specs = runs.catalog(landing.specs.select("entity", "path"))
     conn = {"api_key_env": connection.api_key_env or "", "token_env": connection.token_env or "",
-            "transport": connection.transport, "transport_args": connection.transport_args}
+            "transport": connection.transport, "transport_args": connection.transport_args,
+            "retries": str(connection.retries), "backoff": str(connection.backoff)}
     stripes = (valid.join(specs, "entity")
                .select("run_id", "entity", "base_url", "path", F.col("pagination").alias("paging"),
                        F.coalesce("default_body", F.lit("{}")).alias("default_body"),
@@ -67,9 +69,8 @@ def _fetch_stripes(conn: dict):
                 opts = {"base_url": r.base_url, "path": r.path, "paging": r.paging, "default_body": r.default_body,
                         "params": r.params, "take": str(r.take), "run_id": str(r.run_id), "entity": r.entity,
                         "max_records": "" if pd.isna(r.max_records) else str(int(r.max_records)), **conn}
-                rows = list(paged_rest.fetch_stripe(opts, int(r.stripe), int(r.parallelism), int(r.start)))
-                if rows:
-                    yield pd.DataFrame(rows, columns=cols)
+                for row in paged_rest.fetch_stripe(opts, int(r.stripe), int(r.parallelism), int(r.start)):
+                    yield pd.DataFrame([row], columns=cols)
 
     return run
 
@@ -77,14 +78,11 @@ def _fetch_stripes(conn: dict):
 def resume_runs(spark: SparkSession, root: str, connection: http.Connection, landing_out: str) -> DataFrame:
     """Continue every unfinished run from its next page; kept pages are never requested again.
 
-    New landings are appended to ``landing_out`` with page ids above every
-    landed id of the run.
+    New landings are appended to ``landing_out`` with fresh page ids.
     """
     from pagewise.plans.health import resume_interrupted_runs
 
-    todo = resume_interrupted_runs(spark, root)
-    return fetch_until_end(spark, root, connection, landing_out,
-                           run_ids=[r["run_id"] for r in todo.select("run_id").collect()], start_pages=todo)
+    return fetch_until_end(spark, root, connection, landing_out, start_pages=resume_interrupted_runs(spark, root))
 
 
 def _send_pages(requests_df: DataFrame, connection: http.Connection) -> DataFrame:
@@ -95,7 +93,7 @@ def _send_pages(requests_df: DataFrame, connection: http.Connection) -> DataFram
 
 def retry_failed_pages(spark: SparkSession, root: str, connection: http.Connection, landing_out: str,
                        rounds: int = 3, backoff: float = 2.0) -> DataFrame:
-    """Re-request kept pages whose final attempt was rate limited, failed or unanswered.
+    """Re-request pages whose final attempt was rate limited, failed or unanswered.
 
     Each round re-sends the current failures once (rendered exactly as the
     original request), lands every new attempt with the next attempt number,
@@ -103,45 +101,41 @@ def retry_failed_pages(spark: SparkSession, root: str, connection: http.Connecti
     Returns the newly landed attempts.
     """
     ex = Export.at(spark, root)
-    todo = ex.kept.where(RETRYABLE).select("run_id", "page_no", "attempt", "entity", "skip", "requested")
+    columns = ["run_id", "page_no", "attempt", "entity", "skip", "requested"]
+    todo = ex.meta.where(RETRYABLE).select(*columns)
     reqs = render_page_requests(spark, root)
-    next_id = (ex.landing.pages.agg(F.max("page_id")).collect()[0][0] or 0) + 1
-    landed = []
+    base = http.Connection(**{**connection.__dict__, "base_url": ""})
+    landed = None
     for round_no in range(rounds):
-        batch = (todo.join(reqs, ["run_id", "page_no"])
-                 .withColumn("request_id", F.lit(next_id) + F.monotonically_increasing_id())
-                 .select("request_id", "run_id", "page_no", "attempt", "entity", "skip", "requested",
-                         F.col("method").alias("verb"), F.col("url").alias("path"),
-                         F.lit(None).cast("string").alias("params"), F.col("body").alias("json"),
-                         F.create_map().cast("map<string,string>").alias("headers")))
-        batch = batch.cache()
-        if batch.limit(1).count() == 0:
-            batch.unpersist()
+        # written first: a recomputed batch would draw new ids and send its requests again
+        batch = tables.materialize(
+            todo.join(reqs, ["run_id", "page_no"])
+            .select(F.expr("shiftrightunsigned(xxhash64(uuid()), 1)").alias("request_id"), *columns,
+                    F.col("method").alias("verb"), F.col("url").alias("path"),
+                    F.lit(None).cast("string").alias("params"), F.col("body").alias("json"),
+                    F.create_map().cast("map<string,string>").alias("headers")), "retries")
+        if batch.isEmpty():
             break
-        base = http.Connection(**{**connection.__dict__, "base_url": ""})
+        if round_no:
+            time.sleep(backoff * (2 ** (round_no - 1)))
         sent = _send_pages(batch.select("request_id", "verb", "path", "params", "json", "headers"), base)
-        rows = (batch.join(sent.withColumnRenamed("url", "sent_url"), "request_id")
-                .select(F.col("request_id").alias("page_id"), "run_id", "entity", "page_no", "skip", "requested",
-                        (F.col("attempt") + 1).cast("int").alias("attempt"), "status",
-                        F.col("path").alias("url"), "body", F.current_timestamp().alias("fetched_at")))
+        rows = tables.materialize(
+            batch.join(sent.withColumnRenamed("url", "sent_url"), "request_id")
+            .select(F.col("request_id").alias("page_id"), "run_id", "entity", "page_no", "skip", "requested",
+                    (F.col("attempt") + 1).cast("int").alias("attempt"), "status",
+                    F.col("path").alias("url"), "body", F.current_timestamp().alias("fetched_at")), "retried-pages")
         rows.write.mode("append").partitionBy("entity").parquet(landing_out)
-        new = spark.read.parquet(landing_out).where(F.col("page_id") >= next_id)
-        landed.append(new)
-        parsed = pages.unwrap(new)
-        todo = parsed.where(pages.is_failure()).select("run_id", "page_no", "attempt", "entity", "skip", "requested")
-        next_id = (new.agg(F.max("page_id")).collect()[0][0] or next_id) + 1
-        batch.unpersist()
-        time.sleep(backoff * (2 ** round_no))
-    if not landed:
-        return spark.createDataFrame([], paged_rest.PAGE_SCHEMA)
-    return spark.read.parquet(landing_out)
+        landed = rows if landed is None else landed.unionByName(rows)
+        todo = rows.where(RETRYABLE).select(*columns)
+    return spark.createDataFrame([], paged_rest.PAGE_SCHEMA) if landed is None else landed
 
 
 def bulk_json_requests(spark: SparkSession, root: str, connection: http.Connection) -> DataFrame:
-    """Send every valid ad-hoc request and land status, URL and body per request."""
+    """Send every valid ad-hoc request once and land status, URL and body per request."""
     reqs = validate_requests(Landing.at(spark, root).requests).where("valid")
-    return reqs.select("request_id", "verb", "path", "params", "json", "headers").mapInPandas(
+    sent = reqs.select("request_id", "verb", "path", "params", "json", "headers").mapInPandas(
         http.send_partition(connection), http.SEND_SCHEMA)
+    return tables.materialize(sent, "bulk-responses")
 
 
 def connection_from(options: str) -> http.Connection:

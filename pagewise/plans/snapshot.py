@@ -91,12 +91,42 @@ def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_snapshot(batch_versions: DataFrame, snapshot_path: str | None, out_path: str) -> DataFrame:
-    """Merge a batch into the snapshot stored at ``snapshot_path`` and write the result to ``out_path``."""
+    """Merge a batch of whole runs into the snapshot stored at ``snapshot_path`` and write it to ``out_path``.
+
+    A stored snapshot lists the runs it holds, and those are left out of the
+    batch: merging a batch again changes nothing.
+    """
     spark = batch_versions.sparkSession
-    existing = spark.read.parquet(snapshot_path) if snapshot_path else None
+    held, existing = batch_versions.select("run_id").distinct(), None
+    if snapshot_path:
+        merged_runs = spark.read.parquet(f"{snapshot_path}/runs")
+        batch_versions = batch_versions.join(merged_runs, "run_id", "left_anti")
+        held, existing = held.unionByName(merged_runs).distinct(), spark.read.parquet(f"{snapshot_path}/records")
     merged = merge(batch_versions, existing)
-    merged.write.mode("error").partitionBy("entity").parquet(out_path)
-    return spark.read.schema(merged.schema).parquet(out_path)
+    merged.write.mode("error").partitionBy("entity").parquet(f"{out_path}/records")
+    held.write.mode("error").parquet(f"{out_path}/runs")
+    return spark.read.schema(merged.schema).parquet(f"{out_path}/records")
+
+
+def record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each exported record, with the time it was valid.
+
+    A record that equals the one before it as a JSON value continues its
+    version; content that returns later is a new one.
+    """
+    each = Window.partitionBy("entity", "id")
+    in_time = each.orderBy("last_update", "started_at", "run_id", "record_no")
+    rows = (Snapshot.at(spark, root).versions.withColumn("_digest", F.sha2(canonical("record"), 256))
+            .select("*", F.lag("_digest").over(in_time).alias("_before"), F.row_number().over(in_time).alias("_row"),
+                    F.count(F.lit(1)).over(each).alias("_rows")))
+    starts = rows.where(F.col("_before").isNull() | (F.col("_before") != F.col("_digest")))
+    by_row = each.orderBy("_row")
+    following = F.lead("_row").over(by_row)
+    return starts.select(
+        "entity", "id", F.row_number().over(by_row).alias("version"), F.col("last_update").alias("valid_from"),
+        F.lead("last_update").over(by_row).alias("valid_to"), following.isNull().alias("is_current"),
+        "run_id", "record_no",
+        (F.coalesce(following, F.col("_rows") + 1) - F.col("_row")).cast("bigint").alias("n_records"), "record")
 
 
 # ---- typed tables -------------------------------------------------------------
@@ -334,9 +364,25 @@ def timestamp_format_profile(spark: SparkSession, root: str) -> DataFrame:
     return df.groupBy("entity", form.alias("form")).agg(F.count(F.lit(1)).cast("bigint").alias("records"))
 
 
+def _number_value(text):
+    """One spelling per number: no exponent where it fits a decimal, no trailing zeros of a fraction."""
+    plain = F.coalesce(F.when(text.rlike("E[0-9]"), text.try_cast("decimal(38,10)").cast("string"))
+                       .when(text.rlike("E-1?[0-9]$"), text.try_cast("decimal(38,37)").cast("string")), text)
+    short = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.when(short == "-0", "0").otherwise(short)
+
+
 def canonical(record) -> "F.Column":
-    """Order-free JSON text of a record (keys sorted at every level, last value of a repeated key)."""
-    return F.to_json(T.variant(record))
+    """JSON text that equal values share: keys sorted, last value of a repeated key, numbers by value."""
+    # control characters never stand in JSON text as they are, so they can mark escapes while it is cut at quotes
+    marked = F.replace(F.replace(F.to_json(T.variant(record)), F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+
+    def outside_strings(piece):
+        parts = F.regexp_extract_all(piece, F.lit("(-?[0-9][0-9.E+-]*|[^0-9-]+)"))
+        return F.array_join(F.transform(parts, lambda t: F.when(t.rlike("^-?[0-9]"), _number_value(t)).otherwise(t)), "")
+
+    return F.array_join(F.transform(F.split(marked, '"'), lambda piece, i: F.when(i % 2 == 0, outside_strings(piece))
+                                    .otherwise(piece)), '"')
 
 
 def differ(a, b):

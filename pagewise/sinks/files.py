@@ -105,3 +105,16 @@ def write_csv(rows: DataFrame, root: str, empty_outputs: list[str] | None = None
     with_heads = df.mapInPandas(_headers_at_file_starts, LINE_SCHEMA)
     _write_partitioned(with_heads.sortWithinPartitions("output", "record_no", "header_first"), root)
     _write_empty(rows.sparkSession, root, empty_outputs or [])
+
+
+def written_records(spark: SparkSession, root: str, formats: DataFrame) -> DataFrame:
+    """Records in the written files of each output (``formats``: output, format); headers are not counted."""
+    by_output = formats.select("output", "format")
+    lines = (spark.read.schema("value string, output string").option("lineSep", "\n").text(root)
+             .join(by_output.where("format = 'jsonl'"), "output", "left_semi"))
+    # quoted CSV cells may hold line ends, so CSV files are read as CSV
+    rows = (spark.read.schema("first string, output string").option("header", True).option("multiLine", True)
+            .option("quote", '"').option("escape", '"').csv(root)
+            .join(by_output.where("format = 'csv'"), "output", "left_semi"))
+    return (lines.select("output").unionByName(rows.select("output"))
+            .groupBy("output").agg(F.count(F.lit(1)).cast("bigint").alias("written")))

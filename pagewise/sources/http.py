@@ -21,10 +21,9 @@ import os
 import random
 import time
 from dataclasses import dataclass
-from urllib.parse import urlsplit, urlunsplit
+from urllib.parse import urljoin, urlsplit, urlunsplit
 
 USER_AGENT = "pagewise/1.0"
-RETRY_STATUSES = (429, 500, 502, 503, 504)
 
 
 @dataclass(frozen=True)
@@ -77,12 +76,12 @@ class RequestsTransport:
                                         timeout=self.connection.timeout, allow_redirects=False)
             hops = 0
             while resp.is_redirect and hops < 5:
-                target = resp.headers["location"]
-                same_host = urlsplit(target).netloc in ("", urlsplit(url).netloc)
+                target = urljoin(resp.url, resp.headers["location"])
+                same_host = urlsplit(target).netloc == urlsplit(url).netloc
                 hdrs = headers if same_host else {k: v for k, v in headers.items()
                                                   if k.lower() not in ("x-api-key", "authorization")}
-                resp = self.session.request(method, target, headers=hdrs, timeout=self.connection.timeout,
-                                            allow_redirects=False)
+                resp = self.session.request(method, target, headers=hdrs, json=body,
+                                            timeout=self.connection.timeout, allow_redirects=False)
                 hops += 1
             return resp.status_code, resp.url, resp.text
         except requests.RequestException:
@@ -92,15 +91,20 @@ class RequestsTransport:
 def call(transport, connection: Connection, method: str, path: str, params=None, body=None, headers=None):
     """One request with bounded retry on 429/5xx and transport errors; returns (status, url, text, attempts)."""
     merged = {**connection.auth_headers(), **(headers or {})}
-    url = connection.url(path)
-    attempt = 0
-    while True:
-        attempt += 1
-        status, final_url, text = transport.send(method, url, merged, params, body)
-        retry = status is None or status in RETRY_STATUSES
-        if not retry or attempt > connection.retries:
-            return status, strip_query(final_url), text, attempt
-        time.sleep(connection.backoff * (2 ** (attempt - 1)) * (0.5 + random.random() / 2))
+    tries = list(send_with_retries(transport, connection, method, connection.url(path), merged, params, body))
+    status, final_url, text = tries[-1]
+    return status, strip_query(final_url), text, len(tries)
+
+
+def send_with_retries(transport, connection: Connection, method: str, url: str, headers, params, body):
+    """Every answer (status, url, text) until one is final or the retries are used up, with growing waits between."""
+    for attempt in range(connection.retries + 1):
+        if attempt:
+            time.sleep(connection.backoff * (2 ** (attempt - 1)) * (0.5 + random.random() / 2))
+        answer = transport.send(method, url, headers, params, body)
+        yield answer
+        if not (answer[0] is None or answer[0] == 429 or 500 <= answer[0] <= 599):
+            return
 
 
 def strip_query(url: str | None) -> str | None:

@@ -11,8 +11,9 @@ costs at most ``P - 1`` extra requests and never changes the records.
 Options: ``base_url``, ``path``, ``paging`` (``query`` or ``body``),
 ``default_body`` (JSON object), ``params`` (JSON object), ``take``,
 ``max_records``, ``parallelism``, ``run_id``, ``entity``, ``api_key_env``,
-``token_env``, ``transport`` (``module:callable``), ``transport_args`` (JSON), ``max_pages`` (a guard
-that raises when a stripe exceeds it).
+``token_env``, ``transport`` (``module:callable``), ``transport_args`` (JSON), ``retries`` and
+``backoff`` (seconds) for failed requests, ``max_pages`` (a guard that raises
+when a stripe exceeds it).
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import uuid
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from pagewise.sources.http import Connection, strip_query
+from pagewise.sources.http import Connection, send_with_retries, strip_query
 
 PAGE_SCHEMA = ("page_id bigint, run_id bigint, entity string, page_no bigint, skip bigint, requested int, "
                "attempt int, status int, url string, body string, fetched_at timestamp")
@@ -65,10 +66,15 @@ def page_request(opts: dict, page_no: int) -> tuple[str, dict | None, dict | Non
 
 
 def fetch_stripe(opts: dict, stripe: int, stripes: int, start: int = 0):
-    """Page rows of one stripe: pages start + stripe, + stripes, ... until a short, empty or failed page."""
+    """Page rows of one stripe: pages start + stripe, + stripes, ... until a short, empty or failed page.
+
+    A rate-limited, failed or unanswered request is repeated; each answer is a row with its attempt number.
+    """
     conn = Connection(opts["base_url"], opts.get("api_key_env") or None, opts.get("token_env") or None,
                       transport=opts.get("transport") or Connection.transport,
-                      transport_args=opts.get("transport_args") or "{}")
+                      transport_args=opts.get("transport_args") or "{}",
+                      retries=int(opts.get("retries", Connection.retries)),
+                      backoff=float(opts.get("backoff", Connection.backoff)))
     transport = conn.open()
     headers = conn.auth_headers()
     run_id = int(opts.get("run_id", "0"))
@@ -81,11 +87,12 @@ def fetch_stripe(opts: dict, stripe: int, stripes: int, start: int = 0):
         if max_pages is not None and page_no >= max_pages:
             raise RuntimeError(f"stripe passed max_pages={max_pages}")
         method, params, body, requested = req
-        status, url, text = transport.send(method, conn.url(opts["path"]), headers, params, body)
-        fetched = dt.datetime.now(dt.timezone.utc)
-        # a fresh landing id: re-fetching a page must never look like a copy of an earlier landing
-        yield (uuid.uuid4().int >> 65, run_id, opts.get("entity"), page_no, page_no * int(opts["take"]),
-               requested, 1, status, url if method == "GET" else strip_query(url), text, fetched)
+        tries = send_with_retries(transport, conn, method, conn.url(opts["path"]), headers, params, body)
+        for attempt, (status, url, text) in enumerate(tries, 1):
+            fetched = dt.datetime.now(dt.timezone.utc)
+            # a fresh landing id: re-fetching a page must never look like a copy of an earlier landing
+            yield (uuid.uuid4().int >> 65, run_id, opts.get("entity"), page_no, page_no * int(opts["take"]),
+                   requested, attempt, status, url if method == "GET" else strip_query(url), text, fetched)
         n = count_records(text)
         if status is None or 400 <= status <= 599 or n is None or n < requested:
             return

@@ -5,7 +5,7 @@ import json
 import os
 import tempfile
 
-from pagewise.plans import export, fetch
+from pagewise.plans import api_export, export, fetch
 from pagewise.sources import http
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -44,9 +44,13 @@ def test_bulk_requests_use_credentials(spark):
                            (2, "DELETE", "/api/contacts", None, None, {})],
                           "request_id long, method string, path string, params string, json string, "
                           "headers map<string,string>").write.parquet(os.path.join(root, "fetch_requests.parquet"))
+    log = os.path.join(root, "requests.log")
     conn = http.Connection("https://api.example.test", token_env="PAGEWISE_TEST_TOKEN", transport="fake_api:FakeApi",
-                           transport_args=json.dumps({"rows": {"/api/contacts": 5}}))
-    got = {r["request_id"]: r for r in fetch.bulk_json_requests(spark, root, conn).collect()}
+                           transport_args=json.dumps({"rows": {"/api/contacts": 5}, "log": log}))
+    sent = fetch.bulk_json_requests(spark, root, conn)
+    assert sent.count() == 1
+    got = {r["request_id"]: r for r in sent.collect()}
+    assert open(log).read().splitlines() == ["/api/contacts"]
     assert list(got) == [1]
     assert got[1]["status"] == 200 and len(json.loads(got[1]["body"])["data"]) == 2
 
@@ -98,10 +102,10 @@ def test_retry_failed_pages_lands_new_attempts(spark):
     pages_dir = os.path.join(root, "api_pages.parquet")
     fetch.fetch_until_end(spark, root, conn, pages_dir)
     landed = spark.read.parquet(pages_dir)
-    # made-up failure: page 1 answered 429 instead of its records
+    # made-up failure: pages 0 and 1 answered 429 instead of their records
     from pyspark.sql import functions as F
-    broken = landed.withColumn("status", F.when(F.col("page_no") == 1, 429).otherwise(F.col("status"))) \
-                   .withColumn("body", F.when(F.col("page_no") == 1, '{"message":"slow down"}').otherwise(F.col("body")))
+    broken = landed.withColumn("status", F.when(F.col("page_no") <= 1, 429).otherwise(F.col("status"))) \
+                   .withColumn("body", F.when(F.col("page_no") <= 1, '{"message":"slow down"}').otherwise(F.col("body")))
     copy = os.path.join(root, "broken")
     broken.write.parquet(copy)
     import shutil
@@ -109,7 +113,42 @@ def test_retry_failed_pages_lands_new_attempts(spark):
     spark.read.parquet(copy).write.partitionBy("entity").parquet(pages_dir)
     assert {r["outcome"] for r in export.export_run_summary(spark, root).collect()} == {"failed"}
     fetch.retry_failed_pages(spark, root, conn, pages_dir, rounds=2, backoff=0.0)
-    after = spark.read.parquet(pages_dir).where("page_no = 1")
-    assert sorted(r["attempt"] for r in after.collect()) == [1, 2]
+    after = spark.read.parquet(pages_dir).where("page_no <= 1")
+    assert sorted((r["page_no"], r["attempt"]) for r in after.collect()) == [(0, 1), (0, 2), (1, 1), (1, 2)]
     summary = export.export_run_summary(spark, root).collect()[0]
     assert (summary["outcome"], summary["n_records"]) == ("exported", 25)
+
+
+def test_export_entity_in_one_call(spark):
+    """Busy pages are asked again; files hold what the summary counts; runs without credentials ask for nothing."""
+    root = _folder(spark, [
+        (1, "contacts", "https://api.example.test/", 10, None, None, "jsonl", "c.jsonl", 3, T0),
+        (2, "contracts", "https://api.example.test", 7, 30, None, "csv", "c.csv", 2, T0),
+        (3, "contacts", "https://api.example.test", 0, None, None, None, None, 2, T0),
+    ])
+    args = json.dumps({"rows": {"/api/contacts": 25, "/api/contracts/list": 50}, "busy": 1})
+    conn = http.Connection("", api_key_env="PAGEWISE_TEST_KEY", transport="fake_api:FakeApi", transport_args=args,
+                           backoff=0.0)
+    out = os.path.join(root, "files")
+    got = {r["run_id"]: (r["outcome"], r["n_records"]) for r in api_export.export_entity(spark, root, conn, out).collect()}
+    assert got == {1: ("exported", 25), 2: ("exported", 30), 3: ("rejected", None)}
+    lines = spark.read.text(os.path.join(out, "output=c.jsonl")).collect()
+    assert sorted(json.loads(r["value"])["id"] for r in lines) == list(range(25))
+
+
+def test_export_from_recorded_replies(spark, tmp_path):
+    root = str(tmp_path)
+    runs = [(n, "contacts", "https://api.example.test", 2, None, None, f, None, 1, T0)
+            for n, f in ((1, "csv"), (2, "jsonl"), (3, "jsonl"))]
+    source = _folder(spark, runs)
+    spark.read.parquet(f"{source}/export_runs.parquet").write.parquet(f"{root}/pending_runs.parquet")
+    spark.read.parquet(f"{source}/entity_specs.parquet").write.parquet(f"{root}/entity_specs.parquet")
+    replies = [(1, 1, "probe", 0, 1, 503, None), (2, 1, "probe", 0, 2, 200, "{}"), (3, 2, "probe", 0, 1, 401, "no"),
+               (4, 1, "page", 0, 1, 429, None), (5, 1, "page", 0, 3, 200, '[{"a":"x\\ny"},{"a":null}]'),
+               (6, 3, "probe", 0, 1, 200, "{}"), (7, 3, "page", 0, 1, 500, "broken")]
+    spark.createDataFrame(replies, "reply_id long, run_id long, kind string, skip long, attempt int, status int, "
+                          "body string").write.parquet(f"{root}/api_replies.parquet")
+    got = {r["run_id"]: (r["outcome"], r["reason"], r["n_records"]) for r in api_export.export_from_api(spark, root).collect()}
+    assert got[1] == ("exported", None, 2)
+    assert got[2] == ("rejected", "bad_credentials", None)
+    assert got[3][0] == "failed" and got[3][2] is None
