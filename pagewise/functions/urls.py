@@ -2,8 +2,8 @@
 
 Query parameters are encoded the way common Python HTTP clients do it: keys
 in order, null values dropped, a list repeats its key once per non-null
-element, booleans spelled ``True``/``False``, numbers as written, space as
-``+``, and only letters, digits and ``_.-~`` left unescaped.
+element, booleans spelled ``True``/``False``, numbers as Python prints them (``100.0`` stays, ``1.50`` goes as ``1.5``), space
+as ``+``, and only letters, digits and ``_.-~`` left unescaped.
 """
 
 from __future__ import annotations
@@ -22,28 +22,29 @@ def _kind(v: Column) -> Column:
     return F.call_function("schema_of_variant", v)
 
 
-def _scalar_text(v: Column) -> Column:
+def _scalar_text(v: Column, written: Column) -> Column:
+    """Text of a value in a query; ``written`` is the value as a string reader gives it."""
     kind = _kind(v)
     as_bool = F.call_function("variant_get", v, F.lit("$"), F.lit("boolean"))
     return (F.when(kind == "VOID", F.lit(None).cast("string"))
-            .when(kind == "STRING", F.call_function("variant_get", v, F.lit("$"), F.lit("string")))
             .when(kind == "BOOLEAN", F.when(as_bool, "True").otherwise("False"))
-            .otherwise(F.to_json(v)))
+            .otherwise(written))
 
 
 def param_pairs(params_json: Column) -> Column:
     """Array of (key, text) pairs a JSON params object sends, lists expanded, nulls dropped."""
-    ents = F.map_entries(F.from_json(params_json, "map<string,variant>"))
+    typed = F.map_entries(F.from_json(params_json, "map<string,variant>"))
+    written = F.map_entries(F.from_json(params_json, "map<string,string>"))
 
-    def expand(e):
+    def expand(e, w):
         v = e["value"]
         items = F.call_function("try_variant_get", v, F.lit("$"), F.lit("array<variant>"))
-        return F.when(_kind(v).startswith("ARRAY"),
-                      F.transform(items, lambda x: F.struct(e["key"].alias("k"), _scalar_text(x).alias("t")))
-                      ).otherwise(F.array(F.struct(e["key"].alias("k"), _scalar_text(v).alias("t"))))
+        texts = F.from_json(w["value"], "array<string>")
+        each = F.zip_with(items, texts, lambda x, t: F.struct(e["key"].alias("k"), _scalar_text(x, t).alias("t")))
+        return F.when(_kind(v).startswith("ARRAY"), each).otherwise(
+            F.array(F.struct(e["key"].alias("k"), _scalar_text(v, w["value"]).alias("t"))))
 
-    pairs = F.flatten(F.transform(ents, expand))
-    return F.filter(pairs, lambda p: p["t"].isNotNull())
+    return F.filter(F.flatten(F.zip_with(typed, written, expand)), lambda p: p["t"].isNotNull())
 
 
 def encode_pairs(pairs: Column) -> Column:

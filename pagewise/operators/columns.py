@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions import json as J
+from pagewise.operators.records import with_run_facts
 
 
 def record_keys(records: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -42,20 +43,19 @@ def header_arrays(header: DataFrame, group: Sequence[str] = ("run_id",)) -> Data
     return header.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("col", "key"))).alias("header"))
 
 
-def widen(records: DataFrame, header: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:
-    """One row per (record, header key) with the record's cell for that key.
+def widen(records: DataFrame, header: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per (record, key of its run's header) with the record's cell for that key, and the columns ``keep``.
 
     Cells: strings as they are, numbers and booleans as text, arrays and
     objects as compact JSON, null for absent keys and JSON null.  With a key
     repeated in one object the last value counts, as in JSON readers.
     """
-    group = list(group)
-    heads = header_arrays(header, group)
-    df = (records.join(heads, group)
-          .select(*group, "record_no", F.from_json("record", "map<string,string>").alias("_m"), "header")
+    kept = ["run_id", *keep, "record_no"]
+    df = (with_run_facts(records, header_arrays(header))
+          .select(*kept, F.from_json("record", "map<string,string>").alias("_m"), "header")
           .withColumn("_rep", has_repeats(F.col("_m"))))
-    df = df.select(*group, "record_no", "_m", "_rep", F.explode("header").alias("_h"))
-    return df.select(*group, "record_no", F.col("_h.col").alias("col"), F.col("_h.key").alias("key"),
+    df = df.select(*kept, "_m", "_rep", F.explode("header").alias("_h"))
+    return df.select(*kept, F.col("_h.col").alias("col"), F.col("_h.key").alias("key"),
                      cell_of(F.col("_m"), F.col("_h.key"), F.col("_rep")).alias("cell"))
 
 
@@ -83,12 +83,10 @@ def last_entries_typed(record: str = "record"):
     return F.when(repeats, last_only).otherwise(ents)
 
 
-def widen_arrays(records: DataFrame, header: DataFrame, group: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Per record: its cells in header order (``cells``) and the header keys (``keys``)."""
-    group = list(group)
-    heads = header_arrays(header, group)
-    df = (records.join(heads, group).withColumn("_m", F.from_json("record", "map<string,string>"))
+def widen_arrays(records: DataFrame, header: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per record: its cells in header order (``cells``), the header keys (``keys``) and the columns ``keep``."""
+    df = (with_run_facts(records, header_arrays(header)).withColumn("_m", F.from_json("record", "map<string,string>"))
           .withColumn("_rep", has_repeats(F.col("_m"))))
     cells = F.transform("header", lambda h: cell_of(F.col("_m"), h["key"], F.col("_rep")))
     keys = F.transform("header", lambda h: h["key"])
-    return df.select(*group, "record_no", cells.alias("cells"), keys.alias("keys"))
+    return df.select("run_id", *keep, "record_no", cells.alias("cells"), keys.alias("keys"))

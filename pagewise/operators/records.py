@@ -52,6 +52,17 @@ def explode_records(pages: DataFrame, numbered: DataFrame) -> DataFrame:
               .drop("kinds", "offset"))
 
 
+def with_run_facts(records: DataFrame, facts: DataFrame, places: int = 64) -> DataFrame:
+    """Join ``facts``, one light row per run at most, to the records of the run.
+
+    Each light row goes to ``places`` places and the records of a run are dealt
+    over them by number, so a long run's text never meets in one task.
+    """
+    spread = facts.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(places - 1))))
+    return (records.withColumn("_place", F.pmod("record_no", F.lit(places)).cast("int"))
+            .join(spread, ["run_id", "_place"]).drop("_place"))
+
+
 def within_limit(records: DataFrame, limit: str = "max_records") -> DataFrame:
     """Keep the first ``limit`` records of each run (all when the limit is null)."""
     return records.where(F.col(limit).isNull() | (F.col("record_no") < F.col(limit)))

@@ -88,8 +88,8 @@ class Export:
     def numbered(self) -> DataFrame:
         """Kept pages of good runs with the record offset of each page (light rows, landed once)."""
         def build():
-            kept = self.kept.join(self.good_runs.select("run_id", "max_records"), "run_id")
-            return records.page_offsets(kept)
+            kept = self.kept.select("run_id", "page_no", "entity", "n_records", "first_non_object")
+            return records.page_offsets(kept.join(self.good_runs.select("run_id", "max_records"), "run_id"))
         inputs = [self.landing.path(t) for t in ("api_pages", "export_runs", "entity_specs")]
         return tables.landed(build, "page-plan", self.landing.spark, inputs)
 
@@ -124,10 +124,20 @@ class Export:
 
     @cached_property
     def exported(self) -> DataFrame:
-        """The exported records, landed once: pages wholly past a limit are never exploded."""
+        """The exported records with the facts of their run that sinks and snapshots need, landed once.
+
+        Run facts join the light page rows, so record text never moves by run.
+        Pages wholly past a limit are never exploded.  ``writable`` runs hold
+        objects only.
+        """
         def build():
-            numbered = self.numbered.where(F.col("max_records").isNull() | (F.col("offset") < F.col("max_records")))
-            return records.within_limit(records.explode_records(self.final, numbered))
+            facts = (with_output(self.good_runs).join(self.run_totals.select("run_id", "has_non_object"), "run_id")
+                     .select("run_id", "started_at", "pagination", "format", "output",
+                             (~F.col("has_non_object")).alias("writable")))
+            numbered = (self.numbered.where(F.col("max_records").isNull() | (F.col("offset") < F.col("max_records")))
+                        .drop("n_records", "first_non_object").join(facts, "run_id"))
+            return (records.within_limit(records.explode_records(self.final, numbered))
+                    .drop("page_no", "pos", "max_records", "json_kind"))
         inputs = [self.landing.path(t) for t in ("api_pages", "export_runs", "entity_specs")]
         return tables.landed(build, "exported-records", self.landing.spark, inputs)
 
@@ -166,14 +176,9 @@ class Export:
             F.when(exported, complete).alias("complete"),
             "started_at", "max_records", "params")
 
-    def sink_runs(self, fmt: str) -> DataFrame:
-        """Exported runs of one output format, with their resolved output path."""
-        want = runs.normalized_format()
-        chosen = (want.isNull() | (want == "jsonl")) if fmt == "jsonl" else (want == "csv")
-        ok = self.run_totals.where(~F.col("has_non_object")).select("run_id")
-        return (self.good_runs.where(chosen).join(ok, "run_id")
-                .select("run_id", "entity",
-                        F.coalesce("output", F.concat("entity", F.lit("." + fmt))).alias("output")))
+    def written(self, fmt: str) -> DataFrame:
+        """Records that go to files of one format."""
+        return self.exported.where(F.col("writable") & (F.col("format") == fmt))
 
 
 # ---- jobs -------------------------------------------------------------------
@@ -241,20 +246,14 @@ def export_record_count(spark: SparkSession, root: str) -> DataFrame:
 
 def export_runs_jsonl(spark: SparkSession, root: str) -> DataFrame:
     """JSON Lines exports: one line per exported record of each eligible run."""
-    ex = Export.at(spark, root)
-    return (ex.exported.join(ex.sink_runs("jsonl"), "run_id")
-            .select("run_id", "output", "record_no", F.col("record").alias("line")))
+    return Export.at(spark, root).written("jsonl").select("run_id", "output", "record_no", F.col("record").alias("line"))
 
 
 def export_runs_csv(spark: SparkSession, root: str) -> DataFrame:
     """CSV exports: one cell per exported record and header key, as read back."""
     ex = Export.at(spark, root)
-    targets = ex.sink_runs("csv")
-    objects = ex.exported_objects.join(targets.select("run_id"), "run_id").select("run_id", "record_no", "record")
-    cells = columns.widen(objects, ex.header.join(targets.select("run_id"), "run_id"))
-    return (cells.join(targets.select("run_id", "output"), "run_id")
-            .select("run_id", "output", "record_no", "col", "key",
-                    F.when(F.col("cell") != "", F.col("cell")).alias("cell")))
+    return columns.widen(ex.written("csv"), ex.header, ["output"]).select(
+        "run_id", "output", "record_no", "col", "key", F.when(F.col("cell") != "", F.col("cell")).alias("cell"))
 
 
 def export_run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -282,13 +281,12 @@ def export_files(spark: SparkSession, root: str, out_root: str) -> DataFrame:
                  .select("output", "s.run_id", "s.n_records", "s.format"))
     empty = {r["output"]: r["format"] for r in survivors.where(F.col("n_records") == 0).collect()}
     keep = survivors.select("run_id")
-    jsonl = export_runs_jsonl(spark, root).join(keep, "run_id")
+    jsonl = records.with_run_facts(export_runs_jsonl(spark, root), keep)
     files.write_jsonl(jsonl, out_root, [o for o, f in empty.items() if f == "jsonl"])
-    targets = ex.sink_runs("csv").join(keep, "run_id")
-    objects = ex.exported_objects.join(targets.select("run_id"), "run_id").select("run_id", "record_no", "record")
-    wide = columns.widen_arrays(objects, ex.header.join(targets.select("run_id"), "run_id"))
-    rows = wide.join(targets.select("run_id", "output"), "run_id").select(
-        "output", "record_no", files.csv_line(F.col("cells")).alias("line"), files.csv_line(F.col("keys")).alias("header"))
+    # only the last writers' headers are there to join
+    wide = columns.widen_arrays(ex.written("csv"), ex.header.join(keep, "run_id"), ["output"])
+    rows = wide.select("output", "record_no", files.csv_line(F.col("cells")).alias("line"),
+                       files.csv_line(F.col("keys")).alias("header"))
     files.write_csv(rows, out_root, [o for o, f in empty.items() if f == "csv"])
     written = survivors.join(files.written_records(spark, out_root, survivors), "output").select("run_id", "written")
     summary = tables.materialize(summary.join(written, "run_id", "left")

@@ -168,8 +168,7 @@ def capped_page_warnings(spark: SparkSession, root: str) -> DataFrame:
 def non_object_records(spark: SparkSession, root: str) -> DataFrame:
     """Records that are not JSON objects, which the sinks refuse."""
     ex = Export.at(spark, root)
-    odd_pages = ex.numbered.join(ex.meta.where(F.col("first_non_object").isNotNull()).select("run_id", "page_no"),
-                                 ["run_id", "page_no"])
+    odd_pages = ex.numbered.where(F.col("first_non_object").isNotNull())
     recs = records.explode_records(ex.final, odd_pages).where(~F.col("is_object"))
     in_export = F.col("max_records").isNull() | (F.col("record_no") < F.col("max_records"))
     return recs.select("run_id", "record_no", F.col("json_kind").alias("json_type"),
@@ -195,9 +194,8 @@ def duplicate_key_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, root: str, paging: str) -> DataFrame:
-    ex = Export.at(spark, root)
-    chosen = ex.good_runs.where(F.col("pagination") == paging).select("run_id")
-    return ex.exported.join(chosen, "run_id").select("run_id", "entity", "record_no", "record")
+    exported = Export.at(spark, root).exported
+    return exported.where(F.col("pagination") == paging).select("run_id", "entity", "record_no", "record")
 
 
 def scan_query_paged(spark: SparkSession, root: str) -> DataFrame:

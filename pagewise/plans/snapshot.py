@@ -25,14 +25,13 @@ SNAPSHOT_COLUMNS = ["entity", "id", "record", "last_update", "run_id", "record_n
 CONTACT_REFERRERS = ("jobs", "activities", "contracts", "invoices")
 
 
-def versions(exported: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split exported records into snapshot versions and a quarantine.
+def versions(exported: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split exported records, which know their run's ``started_at``, into snapshot versions and a quarantine.
 
     Versions are object records with a top-level integer ``id``; the
     quarantine holds the other records with the reason.
     """
-    df = (exported.join(runs.select("run_id", "started_at"), "run_id")
-          .withColumn("id", J.integer_field("record", "id")))
+    df = exported.withColumn("id", J.integer_field("record", "id"))
     good = df.where(F.col("is_object") & F.col("id").isNotNull()).select(
         "entity", "id", "record", "run_id", "record_no", "started_at",
         parse_utc_timestamp(J.string_field("record", "lastUpdate")).alias("last_update"),
@@ -66,7 +65,7 @@ class Snapshot:
 
     @cached_property
     def versions(self) -> DataFrame:
-        return versions(self.export.exported, self.export.good_runs)[0]
+        return versions(self.export.exported)[0]
 
     @cached_property
     def current(self) -> DataFrame:
@@ -86,8 +85,7 @@ def upsert_entity_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Exported records that cannot enter the snapshot: not an object, or no integer id."""
-    ex = Export.at(spark, root)
-    return versions(ex.exported, ex.good_runs)[1].select("entity", "run_id", "record_no", "reason", "record")
+    return versions(Export.at(spark, root).exported)[1].select("entity", "run_id", "record_no", "reason", "record")
 
 
 def save_snapshot(batch_versions: DataFrame, snapshot_path: str | None, out_path: str) -> DataFrame:
@@ -310,6 +308,19 @@ def invoice_totals_per_contact(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("_total").isNotNull(), F.coalesce("_unpaid", F.lit(0))).cast("decimal(28,2)").alias("unpaid_amount"))
 
 
+def contract_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Per contract: invoiced, paid, and what is still to be invoiced; invoices may name contracts that are not known."""
+    contracts = typed_contracts(spark, root).select(F.col("id").alias("contract_id"), "amount", F.lit(True).alias("known"))
+    invoices = typed_invoices(spark, root).where("contract_id IS NOT NULL").groupBy("contract_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"), F.sum(F.when(F.col("paid"), F.col("amount"))).alias("done"))
+    invoiced = F.coalesce("total", F.lit(0)).cast("decimal(28,2)")
+    return contracts.join(invoices, "contract_id", "full_outer").select(
+        "contract_id", F.coalesce("known", F.lit(False)).alias("known"), F.col("amount").cast("decimal(18,2)").alias("amount"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_invoices"), invoiced.alias("invoiced"),
+        F.coalesce("done", F.lit(0)).cast("decimal(28,2)").alias("paid"),
+        (F.col("amount") - invoiced).cast("decimal(28,2)").alias("to_invoice"))
+
+
 def job_status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current jobs and their value per status, ignoring case and surrounding space."""
     jobs = typed_jobs(spark, root)
@@ -422,14 +433,16 @@ def records_changed_between_runs(spark: SparkSession, root: str) -> DataFrame:
     order = Window.partitionBy("entity").orderBy("started_at", "run_id")
     pairs = (full.withColumn("prev_run_id", F.lag("run_id").over(order))
              .where(F.col("prev_run_id").isNotNull()).select("run_id", "prev_run_id", "entity"))
-    recs = (_id_records(ex).join(full.select("run_id"), "run_id")
-            .groupBy("run_id", "id").agg(F.max_by("record", "record_no").alias("text")))
+    # digests of a form that equal values share: no record text is moved
+    recs = (_id_records(ex).select("run_id", "id", "record_no", F.unhex(F.sha2(canonical("record"), 256)).alias("value"))
+            .join(full.select("run_id"), "run_id")
+            .groupBy("run_id", "id").agg(F.max_by("value", "record_no").alias("value")))
     cur = recs.join(pairs, "run_id")
-    prev = (recs.withColumnRenamed("run_id", "prev_run_id").withColumnRenamed("text", "prev_text")
+    prev = (recs.withColumnRenamed("run_id", "prev_run_id").withColumnRenamed("value", "prev_value")
             .join(pairs, "prev_run_id"))
     both = cur.join(prev, ["run_id", "prev_run_id", "entity", "id"], "full_outer")
-    change = (F.when(F.col("prev_text").isNull(), "added").when(F.col("text").isNull(), "removed")
-              .when(differ(F.col("text"), F.col("prev_text")), "changed"))
+    change = (F.when(F.col("prev_value").isNull(), "added").when(F.col("value").isNull(), "removed")
+              .when(F.col("value") != F.col("prev_value"), "changed"))
     return both.select("run_id", "prev_run_id", "entity", "id", change.alias("change")).where(F.col("change").isNotNull())
 
 

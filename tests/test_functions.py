@@ -76,6 +76,7 @@ def test_form_encoding(spark):
         '{"id":[1,2],"x":null}': "id=1&id=2",
         '{"q":"a b~c*d/é","flag":true,"off":false,"n":2.5}': "q=a+b~c%2Ad%2F%C3%A9&flag=True&off=False&n=2.5",
         '{"only":null}': "",
+        '{"a":100.0,"c":["1.0",2,100.0,null],"d":true}': "a=100.0&c=1.0&c=2&c=100.0&d=True",
     }
     df = spark.createDataFrame([(k,) for k in cases], "p string")
     got = {r["p"]: r["q"] for r in df.select("p", urls.form_encode(F.col("p")).alias("q")).collect()}
