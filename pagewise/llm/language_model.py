@@ -1,16 +1,16 @@
 """Word bigram model with Katz backoff: how probable each text is.
 
-Counts cover every training text and are stored as tables partitioned by
-n-gram.  The most frequent words are symbols of their own; all others share one
-symbol, and a word's count says how likely it is among those.  A symbol after
-another has its Good-Turing discounted share of what followed in training.
-What the discounts save goes to symbols not seen there, in proportion to their
-own frequency, with a weight per context that makes all of them add up to one.
-
-Scoring broadcasts the model, whose parts have fixed largest sizes: the counts
-of ``WORDS`` words, and ``PAIRS`` pairs of symbols.  Rarer pairs are backed off
-to, which keeps every context exactly normalised; counts of rarer words are
-joined from their table.
+Words and pairs of neighbouring words are counted over every training text and
+kept as tables.  A word after another has its Good-Turing discounted share of
+what followed in training.  What the discounts save goes to words not seen
+there, in proportion to their own frequency, with a weight per context that
+makes all of them add up to one.  Words that training lacks count as one.
+
+In a text each token stands once before and once after another.  So its score
+is a sum over its tokens, as if every word were backed off to, plus a gain for
+each pair that training has.  The parts of the most frequent ``WORDS`` words and
+``PAIRS`` pairs are broadcast; all others are joined from their tables.  These
+sizes decide what is joined, never a score.
 
 Letters A-Z are lower-cased.  A text is its words and one end token, which also
 stands before the first word.  A null text is an empty one.
@@ -23,16 +23,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.llm.text import as_bytes
 from pagewise.sinks.tables import materialize
 
-SYMBOLS = 1 << 16
 WORDS = 1 << 20
 PAIRS = 1 << 21
-LOTS = 256
+TURNS = 4
 END = np.int64(xxhash.xxh3_64_intdigest(b"") - 2 ** 63)  # the empty word
 _K = 5
 
@@ -56,69 +55,83 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return kept
 
 
-def _values(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other) -> np.ndarray:
-    """Value of each wanted key in a table with sorted keys, ``other`` where it has none."""
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted key among sorted keys, and whether it is there."""
     if not len(keys):
-        return np.broadcast_to(other, len(wanted))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], other)
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    order = np.argsort(wanted)  # searches in order stay in the processor's cache
+    at = np.empty(len(wanted), np.int64)
+    at[order] = np.minimum(np.searchsorted(keys, wanted[order]), len(keys) - 1)
+    return at, keys[at] == wanted
 
 
-def _sorted_table(rows: DataFrame, key: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts n of a table of bounded size, sorted by key."""
-    table = rows.orderBy(key).select(key, "n").toArrow()
-    return table[key].to_numpy().astype(kind), table["n"].to_numpy()
+def _pick(values: np.ndarray, at: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Values at the places found, 0 elsewhere."""
+    return np.where(there, values[at], 0) if len(values) else np.zeros(len(at), values.dtype)
+
+
+def _numbers(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of each token, which is its place among ``words`` or else its hash; the place, and whether it has one."""
+    at, there = _find(words, tokens)
+    return np.where(there, at, tokens), at, there
+
+
+def _before(numbers: np.ndarray, end: int) -> np.ndarray:
+    """What stands before each token of texts in a row: each text ends with the end token."""
+    return np.r_[end, numbers][:-1]
+
+
+def _pair(first: Column | str, second: Column | str) -> Column:
+    """One key for two word numbers, the same as ``_pairs`` gives."""
+    return F.shiftleft(first, 32).bitwiseOR(F.shiftrightunsigned(first, 32)).bitwiseXOR(F.col(second))
+
+
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    bits = first.view(np.uint64)
+    return ((bits << np.uint64(32)) | (bits >> np.uint64(32))).view(np.int64) ^ second
 
 
 @dataclass(frozen=True)
 class Model:
-    """Arrays for lookups by binary search, and the table of all word counts."""
+    """Arrays for lookups by binary search, and tables with what they lack."""
 
     tokens: int  # in training
     distinct: int
-    words: np.ndarray  # hashes, sorted
+    unseen: int  # tokens expected to be new
+    words: np.ndarray  # hashes of the most frequent words, sorted; a word's place is its number
     counts: np.ndarray  # of these words
-    own: np.ndarray  # hashes, sorted, of the words with a symbol of their own
-    symbols: np.ndarray  # of these words; 0 is the one that all others share
-    rare: tuple[int, int]  # tokens and distinct words that share symbol 0
-    log_symbol: np.ndarray
-    pairs: np.ndarray  # first symbol * SYMBOLS + second, sorted
-    log_pair: np.ndarray
-    log_backoff: np.ndarray  # of each first symbol
-    table: DataFrame  # word, n
-
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count, -1 where the word isn't among ``words``, and symbol of each token."""
-        return _values(self.words, self.counts, tokens, -1), _values(self.own, self.symbols, tokens, 0)
-
-    def log_next(self, before: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """log10 probability of each symbol after another."""
-        return _values(self.pairs, self.log_pair, (before * SYMBOLS + symbol).astype(np.uint32),
-                       self.log_backoff[before] + self.log_symbol[symbol])
-
-    def log_word(self, count: np.ndarray | float) -> np.ndarray:
-        """log10 probability of a word by its count alone."""
-        return np.log10((count + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
-
-    def log_rare(self, count: np.ndarray | float) -> np.ndarray:
-        """log10 probability of a word by its count, among those that share symbol 0."""
-        return np.log10((count + 0.1) / (self.rare[0] + 0.1 * (self.rare[1] + 1)))
-
-
-def _most_frequent(table: DataFrame, most: int, least: int = 1) -> DataFrame:
-    """Rows of (.., n) with the highest counts, at most ``most`` of them; rows of one count stay together."""
-    by_count = table.where(F.col("n") < 1 << 16).groupBy("n").count().collect()  # at most 65,536 rows
-    room = most - table.where(F.col("n") >= 1 << 16).count()
-    bound = 1 << 16
+    alone: np.ndarray  # log10 of their backed-off probability, with the backoff weight they give to what follows
+    pairs: np.ndarray  # keys of the most frequent pairs, sorted
+    gains: np.ndarray  # what log10 probability gains where the pair is known
+    other_words: DataFrame  # word, n, alone
+    other_pairs: DataFrame  # pair, gain
+
+    def smoothed(self, count: np.ndarray | Column) -> np.ndarray | Column:
+        """Probability of a word by its count alone."""
+        return (count + 0.1) / (self.tokens + 0.1 * (self.distinct + 1))
+
+
+def _least_count(table: DataFrame, most: int) -> int:
+    """The smallest count that at most ``most`` rows of (.., n) reach."""
+    by_count = table.groupBy(F.least("n", F.lit(1 << 16)).alias("n")).count().collect()  # at most 65,536 rows
+    bound = 1 << 62
     for n, rows in sorted(map(tuple, by_count), reverse=True):
-        room -= rows
-        if room < 0:
+        most -= rows
+        if most < 0:
             break
         bound = n
-    return table.where(F.col("n") >= max(bound, least))
+    return bound
+
+
+def _sorted_table(rows: DataFrame) -> list[np.ndarray]:
+    """Columns of a table of bounded size, sorted by the first."""
+    table = rows.toArrow()
+    columns = [column.to_numpy() for column in table.columns]
+    order = np.argsort(columns[0])
+    return [column[order] for column in columns]
 
 
-def train(docs: DataFrame, symbols: int = SYMBOLS, words: int = WORDS, pairs: int = PAIRS) -> Model:
+def train(docs: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> Model:
     """Count all texts of ``docs`` (text) and fit the model."""
     texts = docs.select(as_bytes("text").alias("text"))
 
@@ -131,54 +144,54 @@ def train(docs: DataFrame, symbols: int = SYMBOLS, words: int = WORDS, pairs: in
     table = materialize(texts.mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")),
                         "word-counts")
     tokens, distinct, once = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
-    word, n = _sorted_table(_most_frequent(table, words), "word", np.int64)
-    named = np.sort(np.lexsort((word, -n))[:symbols - 1])
-    own, symbol = word[named], np.arange(1, len(named) + 1)
-    of_symbol = np.r_[tokens - n[named].sum(dtype=np.int64), n[named]].astype(float)
     unseen = max(1, once)  # as many tokens as words seen once are expected to be new
-    share = (of_symbol + np.r_[unseen, np.zeros(len(own))]) / (tokens + unseen)
+    total = float(tokens + unseen)
+    word, count = _sorted_table(table.where(F.col("n") >= _least_count(table, words)).select("word", "n"))
+    end = int(_numbers(word, np.array([END]))[0][0])
 
     def count_pairs(batches):
         for batch in batches:
-            keys = [np.empty(0, np.int64)]
-            for text in batch["text"].to_pylist():
-                token = np.r_[END, hashed(text)]
-                found = _values(own, symbol, token, 0)
-                keys.append(found[:-1] * SYMBOLS + found[1:])
-            key, times = np.unique(np.concatenate(keys), return_counts=True)
-            lot = key % LOTS
-            for part in np.unique(lot):
-                yield pa.record_batch({"lot": [int(part)], "keys": [key[lot == part].tobytes()],
-                                       "times": [times[lot == part].astype(np.int32).tobytes()]})
-
-    def add_up(lot: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        key, at = np.unique(np.frombuffer(b"".join(rows["keys"].to_pylist()), np.int64), return_inverse=True)
-        times = np.bincount(at, np.frombuffer(b"".join(rows["times"].to_pylist()), np.int32))
-        return pa.table({"pair": key, "n": times.astype(np.int64)})
-
-    counted = materialize(texts.mapInArrow(count_pairs, "lot bigint, keys binary, times binary").groupBy("lot")
-                          .applyInArrow(add_up, "pair bigint, n bigint"), "pair-counts")
+            token, at, there = _numbers(word, np.concatenate([np.empty(0, np.int64), *map(hashed, batch["text"].to_pylist())]))
+            before = _before(token, end)
+            _, row, n = np.unique(_pairs(before, token), return_index=True, return_counts=True)
+            yield pa.record_batch({"first": before[row], "second": token[row], "second_n": _pick(count, at[row], there[row]), "n": n})
+
+    # second_n is 0 for words that are not at hand
+    counted = materialize(texts.mapInArrow(count_pairs, "first bigint, second bigint, second_n bigint, n bigint")
+                          .groupBy("first", "second", "second_n").agg(F.sum("n").alias("n")), "pair-counts")
     few = np.zeros(_K + 2)
     for times, rows in counted.where(F.col("n") <= _K + 1).groupBy("n").count().collect():
         few[times] = rows
-    pair, times = _sorted_table(_most_frequent(counted, pairs), "pair", np.uint32)
-    log_pair, log_backoff = _backoff(pair, times, of_symbol, share, discounts(few))
-    return Model(int(tokens), int(distinct), word, n, own, symbol, (int(of_symbol[0]), int(distinct - len(own))), np.log10(share),
-                 pair, log_pair, log_backoff, table)
-
-
-def _backoff(pair: np.ndarray, n: np.ndarray, of_symbol: np.ndarray, share: np.ndarray, kept: np.ndarray):
-    """log10 probability of every pair, and log10 backoff weight of every first symbol."""
-    first, second = pair // SYMBOLS, pair % SYMBOLS
-    # every token but none of the end tokens before a text's first word is followed by one, and those are
-    probability = n * kept[np.where(n > _K, 0, n)] / np.maximum(of_symbol[first], 1)
-    given = np.bincount(first, probability, len(of_symbol))
-    other = 1 - np.bincount(first, share[second], len(of_symbol))
-    every = other < 1e-9  # all symbols were seen here: they share everything
-    full = given > 1 - 1e-9  # nothing left for other symbols: make room for one more token
-    whole = np.where(every, 1.0, np.where(full, of_symbol / (of_symbol + 1), given))
-    probability = probability * (whole / np.maximum(given, 1e-300))[first]
-    return np.log10(probability), np.log10(np.where(every, 1e-300, 1 - whole) / np.where(every, 1.0, other))
+    kept = F.col("n") * F.when(F.col("n") > _K, 1.0).otherwise(
+        F.get(F.array(*map(F.lit, discounts(few).tolist())), F.least("n", F.lit(_K)).cast("int")))
+    bound = _least_count(counted, pairs)
+    others = table.select(F.col("word").alias("second"), F.col("n").alias("second_n"))
+    counted = (counted.where("second_n > 0").unionByName(
+        counted.where("second_n = 0").drop("second_n").join(others, "second"))).withColumn("kept", kept)
+
+    # every token is followed by one, so these sums of n are the words' counts
+    sums = counted.groupBy("first").agg(*[F.sum(c).alias(c) for c in ("n", "kept", "second_n")])
+    full = F.col("kept") > (1 - 1e-9) * F.col("n")  # nothing left for other words: make room for one more token
+    given = F.when(full, F.col("n") / (F.col("n") + 1)).otherwise(F.col("kept") / F.col("n"))
+    weight = F.log10((1 - F.col("given")) * total / (total - F.col("second_n")))
+    contexts = materialize(sums.withColumn("given", given).select(
+        F.col("first").alias("word"), "n", (weight + F.log10(F.col("n") / total)).alias("alone"),
+        (F.log10(F.col("given") / F.col("kept")) - weight).alias("lift")), "word-contexts")
+    at_hand = F.col("word").between(0, len(word) - 1)
+    _, _, alone, lift = _sorted_table(contexts.where(at_hand).select("word", "n", "alone", "lift"))
+
+    @F.arrow_udf("double")
+    def lifted(first: pa.Array) -> pa.Array:
+        return pa.array(lift[first.to_numpy()])
+
+    near = F.col("first").between(0, len(word) - 1)
+    found = counted.where(near).withColumn("lift", lifted("first")).unionByName(
+        counted.where(~near).join(contexts.select(F.col("word").alias("first"), "lift"), "first"))
+    gains = found.select(_pair("first", "second").alias("pair"), "n",
+                         (F.log10("kept") + F.col("lift") - F.log10(F.col("second_n") / total)).alias("gain"))
+    pair, gain = _sorted_table(gains.where(F.col("n") >= bound).select("pair", "gain"))
+    return Model(int(tokens), int(distinct), int(unseen), word, count, alone, pair, gain,
+                 contexts.where(~at_hand).select("word", "n", "alone"), gains.where(F.col("n") < bound).select("pair", "gain"))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -188,33 +201,42 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     seen in training.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(tuple(getattr(model, x) for x in Model.__annotations__ if x != "table"))
-    kinds = "struct<n_tokens bigint, n_known bigint, base_score double, score double, others array<bigint>>"
+    shared = spark.sparkContext.broadcast((model.words, model.alone, np.log10(model.smoothed(model.counts)), model.pairs, model.gains))
+    kinds = "struct<n_tokens bigint, n_known bigint, base_score double, score double, words array<bigint>, pairs array<bigint>>"
 
     @F.arrow_udf(kinds)
     def scored(texts: pa.Array) -> pa.Array:
-        known = Model(*shared.value, None)
-        rows = []
-        for text in texts.to_pylist():
-            token = hashed(text)
-            count, symbol = known.look_up(token)
-            before = np.r_[known.look_up(np.array([END]))[1], symbol[:-1]]
-            found = count >= 0
-            total = known.log_next(before, symbol).sum() + known.log_rare(count[found & (symbol == 0)]).sum()
-            rows.append({"n_tokens": len(token), "n_known": int(found.sum()), "base_score": float(known.log_word(count[found]).sum()),
-                         "score": float(total), "others": token[~found]})
-        return pa.array(rows, pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
-                                         ("score", pa.float64()), ("others", pa.list_(pa.int64()))]))
+        words, alone, base, pairs, gains = shared.value
+        found = [hashed(text) for text in texts.to_pylist()]
+        size = np.array([len(tokens) for tokens in found], np.int64)
+        text = np.repeat(np.arange(len(size)), size)
+        token, at, known = _numbers(words, np.concatenate([np.empty(0, np.int64), *found]))
+        pair = _pairs(_before(token, int(_numbers(words, np.array([END]))[0][0])), token)
+        place, there = _find(pairs, pair)
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.bincount(text, values, len(size))
+
+        def left(values: np.ndarray, chosen: np.ndarray) -> pa.Array:
+            ends = np.cumsum(np.bincount(text[chosen], minlength=len(size)))
+            return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(values[chosen], pa.int64()))
+
+        return pa.StructArray.from_arrays(
+            [pa.array(size), pa.array(total(known).astype(np.int64)), pa.array(total(_pick(base, at, known))),
+             pa.array(total(_pick(alone, at, known) + _pick(gains, place, there))), left(token, ~known), left(pair, ~there)],
+            ["n_tokens", "n_known", "base_score", "score", "words", "pairs"])
 
     rows = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), scored(as_bytes("text")).alias("s"))
                        .select("doc_id", "row", "s.*"), "text-scores")
-    rare_total = model.rare[0] + 0.1 * (model.rare[1] + 1)
-    all_total = model.tokens + 0.1 * (model.distinct + 1)
-    times = F.coalesce("n", F.lit(0))
-    others = (rows.select("row", F.explode("others").alias("word")).join(model.table, "word", "left").groupBy("row").agg(
-        F.count("n").alias("more"), F.sum(F.log10((times + 0.1) / all_total)).alias("base"),
-        F.sum(F.log10((times + 0.1) / rare_total)).alias("rare")))
-    joined = rows.drop("others").join(others, "row", "left")
-    return joined.select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-                         (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-                         (F.col("score") + F.coalesce("rare", F.lit(0.0))).alias("score"))
+    new = float(np.log10(model.unseen / (model.tokens + model.unseen)))
+    words = (rows.select("row", F.explode("words").alias("word")).join(model.other_words, "word", "left")
+             .select("row", F.col("n").isNotNull().cast("bigint").alias("more"),
+                     F.log10(model.smoothed(F.coalesce("n", F.lit(0)))).alias("base"), F.coalesce("alone", F.lit(new)).alias("gain")))
+    pairs = rows.select("row", F.explode("pairs").alias("pair")).join(model.other_pairs, "pair")
+    for turn in range(TURNS):  # all pairs are joined, a share of the keys at a time, so that less is on disk at once
+        some = materialize(pairs.where(F.pmod("pair", F.lit(TURNS)) == turn).groupBy("row").agg(F.sum("gain").alias("gain")), "pair-gains")
+        words = words.unionByName(some.select("row", F.lit(0).cast("bigint").alias("more"), F.lit(0.0).alias("base"), "gain"))
+    joined = rows.drop("words", "pairs").join(
+        words.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more", "base", "gain")]), "row", "left")
+    return joined.select("doc_id", "n_tokens", *[(F.col(a) + F.coalesce(b, F.lit(0))).alias(a) for a, b in
+                                                 (("n_known", "more"), ("base_score", "base"), ("score", "gain"))])

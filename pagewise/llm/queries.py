@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.llm import language_model, mixing, near_copies, quality, repeated_passages, secrets, tokens, top_products, toxicity, url_filter
-from pagewise.llm.text import bounded_batches, id_remainder, read
+from pagewise.llm.text import bounded_batches, brief_shuffles, id_remainder, read
 from pagewise.sinks.tables import materialize
 
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
@@ -89,6 +89,7 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of each document under word counts alone and under the n-gram model; a tenth is held out."""
     bounded_batches(spark)
+    brief_shuffles(spark)
     docs = read(spark, folder, "documents")
     model = language_model.train(docs.where(id_remainder("doc_id", 10) != 0))
     return language_model.score(docs, model).select(

@@ -26,3 +26,8 @@ def as_bytes(column: str | Column) -> Column:
 def bounded_batches(spark: SparkSession, size: str = "4m") -> None:
     """Hand texts to Python in batches bounded by bytes, so that long texts don't pile up in a worker."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
+def brief_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop a job's shuffle files when the job ends, not when the session gets to it."""
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
