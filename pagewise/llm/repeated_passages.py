@@ -10,6 +10,11 @@ at a word, that a document with a smaller id has, and parts of a window's
 length or more are reported.
 
 Runs equal as a whole need no search, so copies of one text cost one of them.
+
+Keys that more than ``COMMON`` documents have don't go to a shard.  Their runs
+are reduced to the smallest document of each distinct run, and the windows of
+those to the smallest document of each distinct window, by hashes and partial
+aggregates: no task needs to hold all documents that share a passage.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ GRAM = 8
 SHARD_RUNS = 30_000
 PROBE = 4
 LONGEST = 64
+COMMON = 1000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,16 +48,32 @@ def _extreme(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def runs(words: list[bytes], window: int = WINDOW, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first word and end word of every run of at most LONGEST windows with one key."""
-    if len(words) < window:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+def grams(words: list[bytes], gram: int = GRAM) -> np.ndarray:
+    """Hash of every ``gram`` consecutive words."""
     digest = xxhash.xxh3_64_intdigest
     word = np.fromiter(map(digest, words), np.uint64, len(words))
     code = np.zeros(len(words) - gram + 1, np.uint64)
     for i in range(gram):
         code = (code ^ word[i:len(words) - gram + 1 + i]) * _ODD
         code ^= code >> np.uint64(32)
+    return code
+
+
+def windows(code: np.ndarray, window: int = WINDOW, gram: int = GRAM) -> np.ndarray:
+    """Hash of every window, from those of the word n-grams that make it up."""
+    size = len(code) - window + gram
+    whole = np.zeros(size, np.uint64)
+    for i in (*range(0, window - gram, gram), window - gram):
+        whole = (whole ^ code[i:i + size]) * _ODD
+        whole ^= whole >> np.uint64(32)
+    return whole.view(np.int64)
+
+
+def runs(words: list[bytes], window: int = WINDOW, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first word and end word of every run of at most LONGEST windows with one key."""
+    if len(words) < window:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+    code = grams(words, gram)
     key = _extreme(code, window - gram + 1, np.minimum).view(np.int64)
     number = np.arange(len(key))
     since = number - np.maximum.accumulate(np.where(np.r_[True, key[1:] != key[:-1]], number, 0))
@@ -104,7 +126,34 @@ def covered(contents: list[list[bytes]], owner: np.ndarray, ask: np.ndarray, win
     return found
 
 
-def repeated_stretches(docs: DataFrame, shard_runs: int = SHARD_RUNS) -> DataFrame:
+def common_stretches(docs: DataFrame) -> DataFrame:
+    """Rows as of ``repeated_stretches`` for the runs of ``docs`` (doc_id, version, text, keys) with one of the keys."""
+
+    def cut(batches):
+        for batch in batches:
+            for doc, version, text, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                words = text.split()
+                key, start, end = runs(words)
+                code = windows(grams(words))
+                at = np.flatnonzero(np.isin(key, own))
+                parts = [code[a:b - WINDOW + 1] for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
+                yield pa.record_batch({
+                    "key": key[at], "run": pa.array([xxhash.xxh3_64_intdigest(part.tobytes()) - 2 ** 63 for part in parts], pa.int64()),
+                    "doc_id": pa.array([doc] * len(at), pa.int64()), "version": pa.array([version] * len(at), pa.int64()),
+                    "first": start[at], "end": end[at], "windows": pa.array(parts, pa.list_(pa.int64()))})
+
+    found = materialize(docs.mapInArrow(cut, "key bigint, run bigint, doc_id bigint, version bigint, first bigint, end bigint, "
+                                        "windows array<bigint>"), "common-runs")
+    owned = found.join(found.groupBy("key", "run").agg(F.min("doc_id").alias("owner")), ["key", "run"])
+    # a window's smallest document is also the smallest of some run
+    single = owned.where("doc_id = owner").select("key", "doc_id", "version", "first", F.posexplode("windows").alias("at", "window"))
+    earliest = single.groupBy("key", "window").agg(F.min("doc_id").alias("owner"))
+    inside = single.join(earliest, ["key", "window"]).where("owner < doc_id").withColumn("first", F.col("first") + F.col("at"))
+    return (owned.where("owner < doc_id").select("doc_id", "version", "first", "end")
+            .unionByName(inside.select("doc_id", "version", "first", (F.col("first") + WINDOW).alias("end"))))
+
+
+def repeated_stretches(docs: DataFrame, shard_runs: int = SHARD_RUNS, common: int = COMMON) -> DataFrame:
     """(doc_id, version, first, end): words covered by windows that a document with a smaller id has too.
 
     ``docs`` has doc_id, version (which tells rows of one id apart) and text.
@@ -120,8 +169,13 @@ def repeated_stretches(docs: DataFrame, shard_runs: int = SHARD_RUNS) -> DataFra
     shared = (single.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"))
               .where("a < b").select("key", "n"))
     shared = materialize(shared, "shared-passage-keys")
-    shards = int((shared.agg(F.sum("n")).first()[0] or 0) // shard_runs) + 1
-    wanted = single.join(shared, "key").groupBy("doc_id", "version").agg(F.collect_set("key").alias("keys"))
+    searched, most = shared.agg(F.sum(F.when(F.col("n") <= common, F.col("n"))), F.max("n")).first()
+    shards = int((searched or 0) // shard_runs) + 1
+
+    def having(some: DataFrame) -> DataFrame:
+        """Documents with those of the keys that they have."""
+        wanted = single.join(some, "key").groupBy("doc_id", "version").agg(F.collect_set("key").alias("keys"))
+        return named.join(wanted, ["doc_id", "version"]).select("doc_id", "version", as_bytes("text").alias("text"), "keys")
 
     def cut(batches):
         for batch in batches:
@@ -157,12 +211,13 @@ def repeated_stretches(docs: DataFrame, shard_runs: int = SHARD_RUNS) -> DataFra
         columns = list(zip(*rows, strict=True)) or [()] * 4
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["doc_id", "version", "first", "end"])
 
-    return (named.join(wanted, ["doc_id", "version"]).select("doc_id", "version", as_bytes("text").alias("text"), "keys")
-            .mapInArrow(cut, "shard bigint, key bigint, doc_id bigint, version bigint, start bigint, words binary")
-            .groupBy("shard").applyInArrow(search, "doc_id bigint, version bigint, first bigint, end bigint"))
+    found = (having(shared.where(F.col("n") <= common))
+             .mapInArrow(cut, "shard bigint, key bigint, doc_id bigint, version bigint, start bigint, words binary")
+             .groupBy("shard").applyInArrow(search, "doc_id bigint, version bigint, first bigint, end bigint"))
+    return found.unionByName(common_stretches(having(shared.where(F.col("n") > common)))) if (most or 0) > common else found
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) for every row of ``docs`` (doc_id, text); kept is the words left, as UTF-8.
 
     Rows that share an id don't count as earlier than each other.  Rows without
@@ -182,7 +237,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())]))
 
     versions = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    stretches = (repeated_stretches(versions).distinct().groupBy("doc_id", "version")
+    stretches = (repeated_stretches(versions, common=common).distinct().groupBy("doc_id", "version")
                  .agg(F.collect_list(F.struct("first", "end")).alias("stretches")))
     return (versions.join(stretches, ["doc_id", "version"], "left")
             .select("doc_id", keep(as_bytes("text"), F.col("stretches")).alias("k")).select("doc_id", "k.*"))

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from pagewise.llm import fm_index, repeated_passages
 
@@ -35,7 +36,8 @@ def plain(docs):
     return sorted(found, key=str)
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("common", [repeated_passages.COMMON, 12, 0])
+def test_equals_brute_force(spark, common):
     rng = random.Random(7)
 
     def fresh(n):
@@ -53,7 +55,7 @@ def test_equals_brute_force(spark):
     docs += [(7, docs[9][1]), (8, docs[8][1]), (None, docs[20][1]), (500, None), (501, "é"), (-3, docs[30][1])]
     rng.shuffle(docs)
     frame = spark.createDataFrame(docs, "doc_id bigint, text string")
-    got = [(r[0], r[1], r[2], bytes(r[3]).decode()) for r in repeated_passages.without_repeats(frame).collect()]
+    got = [(r[0], r[1], r[2], bytes(r[3]).decode()) for r in repeated_passages.without_repeats(frame, common).collect()]
     assert sorted(got, key=str) == plain(docs)
 
 
@@ -61,3 +63,17 @@ def test_nothing_to_remove(spark):
     frame = spark.createDataFrame([(1, "one two")], "doc_id bigint, text string")
     assert [tuple(r)[:3] for r in repeated_passages.without_repeats(frame).collect()] == [(1, 2, 0)]
     assert repeated_passages.without_repeats(frame.limit(0)).collect() == []
+
+
+def test_common_passage_fits_any_task(spark, monkeypatch):
+    search = repeated_passages.covered
+
+    def bounded(contents, owner, ask):
+        assert len(contents) <= 1000
+        return search(contents, owner, ask)
+
+    monkeypatch.setattr(repeated_passages, "covered", bounded)
+    passage = " ".join(f"w{i}" for i in range(60))
+    frame = spark.createDataFrame([(i, f"a{i} {passage} b{i}") for i in range(1200)], "doc_id bigint, text string")
+    removed = {r["doc_id"]: r["n_removed"] for r in repeated_passages.without_repeats(frame).collect()}
+    assert removed == {i: 60 * (i > 0) for i in range(1200)}
