@@ -42,13 +42,13 @@ def versions(exported: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def merge(versions_df: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
-    """Reduce versions (and an existing snapshot) to the current version per (entity, id)."""
+def merge(versions_df: DataFrame, snapshot: DataFrame | None = None, keys: tuple[str, ...] = ("entity", "id")) -> DataFrame:
+    """Reduce versions (and an existing snapshot) to the current version per (entity, id), or per other keys."""
     df = versions_df
     if snapshot is not None:
         df = df.unionByName(snapshot.select(*df.columns))
     order = F.struct("last_update", "started_at", "run_id", "record_no")
-    cur = df.groupBy("entity", "id").agg(
+    cur = df.groupBy(*keys).agg(
         F.max_by(F.struct("record", "last_update", "run_id", "record_no", "started_at"), order).alias("c"),
         F.sum("n_versions").cast("bigint").alias("n_versions"))
     return cur.select("entity", "id", "c.record", "c.last_update", "c.run_id", "c.record_no", "n_versions",
@@ -91,18 +91,18 @@ def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def save_snapshot(batch_versions: DataFrame, snapshot_path: str | None, out_path: str) -> DataFrame:
     """Merge a batch of whole runs into the snapshot stored at ``snapshot_path`` and write it to ``out_path``.
 
-    A stored snapshot lists the runs it holds, and those are left out of the
-    batch: merging a batch again changes nothing.
+    A stored snapshot keeps each run's own current versions.  Those of the
+    batch replace what is stored of the same runs: merging a batch again
+    changes nothing, and a run that went on since brings its new records.
     """
     spark = batch_versions.sparkSession
-    held, existing = batch_versions.select("run_id").distinct(), None
+    by_run = merge(batch_versions, keys=("entity", "id", "run_id"))
     if snapshot_path:
-        merged_runs = spark.read.parquet(f"{snapshot_path}/runs")
-        batch_versions = batch_versions.join(merged_runs, "run_id", "left_anti")
-        held, existing = held.unionByName(merged_runs).distinct(), spark.read.parquet(f"{snapshot_path}/records")
-    merged = merge(batch_versions, existing)
+        stored = spark.read.parquet(f"{snapshot_path}/runs")
+        by_run = by_run.unionByName(stored.join(batch_versions.select("run_id").distinct(), "run_id", "left_anti"))
+    by_run.write.mode("error").parquet(f"{out_path}/runs")
+    merged = merge(spark.read.schema(by_run.schema).parquet(f"{out_path}/runs"))
     merged.write.mode("error").partitionBy("entity").parquet(f"{out_path}/records")
-    held.write.mode("error").parquet(f"{out_path}/runs")
     return spark.read.schema(merged.schema).parquet(f"{out_path}/records")
 
 
