@@ -25,14 +25,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Of repeated rows one stays as well.  Rows without an id stay: nothing names
-    the group they would stand for.
+    Groups join texts, not ids, so different texts under one id stay, and rows
+    without an id take part; one of those is kept where no other is there.
     """
     bounded_batches(spark)
-    prints = materialize(docs.select("doc_id", near_copies.fingerprint().alias("print")), "document-fingerprints")
-    first = (near_copies.groups(prints).where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct())
-    kept = docs.join(first, docs["doc_id"] == first["_id"], "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id IS NULL"))
+    digest = F.xxhash64("text")
+    rows = materialize(docs.select("doc_id", digest.alias("digest"), near_copies.fingerprint().alias("print")), "document-fingerprints")
+    # each fingerprint stands for itself, as ids can be missing or have several texts
+    group = near_copies.groups(rows.select("print").distinct().select(F.col("print").alias("doc_id"), "print"))
+    first = (rows.join(group.select("print", "component_id"), "print").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first"))
+             .select(F.col("first.doc_id").alias("_id"), F.col("first.digest").alias("_digest")))
+    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["_id"]) & (digest == first["_digest"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

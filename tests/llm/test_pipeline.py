@@ -23,3 +23,11 @@ def test_stages_keep_columns_and_take_effect(spark):
     for name in stages:
         assert stages[name](spark, docs.limit(0), folder).collect() == []
     assert corpus_pipeline.run(spark, folder).where("NOT round_trip").count() == 0
+
+
+def test_near_copies_by_text_not_id(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(80)) for c in "xyz")
+    rows = [(1, one), (2, one), (2, two), (2, two), (3, two), (None, one), (None, three), (None, three)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], COLUMNS)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, three), (1, one), (2, two)]
