@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions import json as J
 from pagewise.operators import runs
-from pagewise.plans import export, fetch
+from pagewise.plans import export, fetch, snapshot, stored_snapshot
 from pagewise.sinks import tables
 from pagewise.sources import http
 from pagewise.sources.landing import read_table
@@ -42,9 +42,8 @@ def check_credentials(pending: DataFrame, connection: http.Connection) -> DataFr
     return credential_verdicts(requests.mapInPandas(sender, http.SEND_SCHEMA).withColumnRenamed("request_id", "run_id"))
 
 
-def _export(pending: DataFrame, specs: DataFrame, checks: DataFrame, land_pages: Callable[[str], None],
-            out_root: str) -> DataFrame:
-    """Land the pages of runs that may be fetched, write their files and summarise all runs."""
+def _land(pending: DataFrame, specs: DataFrame, checks: DataFrame, land_pages: Callable[[str], None]) -> tuple[str, DataFrame]:
+    """Land the pages of runs that may be fetched: their folder, and the valid runs whose credentials don't work."""
     spark = pending.sparkSession
     checks = tables.materialize(checks, "credential-checks")
     denied = (runs.validate_runs(pending, specs).where("valid")
@@ -53,7 +52,12 @@ def _export(pending: DataFrame, specs: DataFrame, checks: DataFrame, land_pages:
     pending.join(denied.select("run_id"), "run_id", "left_anti").write.parquet(f"{folder}/export_runs.parquet")
     specs.write.parquet(f"{folder}/entity_specs.parquet")
     land_pages(folder)
-    done = export.export_files(spark, folder, out_root)
+    return folder, denied
+
+
+def _export(folder: str, denied: DataFrame, out_root: str) -> DataFrame:
+    """Write the files of landed runs and summarise all runs."""
+    done = export.export_files(denied.sparkSession, folder, out_root)
     refused = export.with_output(denied).select(
         "run_id", "entity", "format", "output", F.lit("rejected").alias("outcome"),
         F.lit("bad_credentials").alias("reason"), F.lit(None).cast("bigint").alias("n_records"))
@@ -67,9 +71,8 @@ def export_entity(spark: SparkSession, root: str, connection: http.Connection, o
     Runs with wrong options or credentials request no page and write nothing.
     """
     pending = read_table(spark, root, "export_runs")
-    return _export(pending, read_table(spark, root, "entity_specs"), check_credentials(pending, connection),
-                   lambda folder: fetch.fetch_until_end(spark, folder, connection, f"{folder}/api_pages.parquet"),
-                   out_root)
+    return _export(*_land(pending, read_table(spark, root, "entity_specs"), check_credentials(pending, connection),
+                          lambda folder: fetch.fetch_until_end(spark, folder, connection, f"{folder}/api_pages.parquet")), out_root)
 
 
 # ---- recorded replies ----------------------------------------------------------
@@ -93,36 +96,62 @@ def check_api_credentials(spark: SparkSession, root: str) -> DataFrame:
     return credential_verdicts(read_table(spark, root, "pending_runs").select("run_id").join(probes, "run_id", "left"))
 
 
+def page_tries(replies: DataFrame) -> DataFrame:
+    """The answer to every request for a page (run_id, skip, attempt, status, body), up to the one that is not to be retried.
+
+    A request made more often than recorded gets the answer before it again;
+    one made before the first recorded attempt gets an empty list.
+    """
+    page, retried = Window.partitionBy("run_id", "skip"), F.expr(RETRIED)
+    late = F.col("began") > 1
+    last = F.when(retried & ~late, F.lead("attempt", 1, MAX_TRIES + 1).over(page.orderBy("attempt")) - 1).otherwise(F.col("attempt"))
+    return (replies.where((F.col("kind") == "page") & F.col("attempt").between(1, MAX_TRIES))
+            .select("run_id", "skip", "attempt", "status", "body", F.min("attempt").over(page).alias("began"),
+                    F.min(F.when(~retried, F.col("attempt"))).over(page).alias("ended"))
+            .withColumn("last", last)
+            .where(F.when(late, F.col("attempt") == F.col("began")).otherwise(F.col("attempt") <= F.coalesce("ended", F.lit(MAX_TRIES))))
+            .select("run_id", "skip", F.explode(F.when(late, F.array(F.lit(1))).otherwise(F.sequence("attempt", "last"))).alias("attempt"),
+                    F.when(late, 200).otherwise(F.col("status")).alias("status"), F.when(late, "[]").otherwise(F.col("body")).alias("body")))
+
+
 def recorded_pages(pending: DataFrame, replies: DataFrame) -> DataFrame:
-    """Landing rows of the pages each run would request; a page without a reply is an empty list."""
+    """Landing rows of every request that fetching ``pending`` valid runs would make; a page without a reply is an empty list."""
     wanted = pending.where("take > 0").select("run_id", "entity", "take", "max_records")
-    known = (last_answers(replies, "page").join(wanted, "run_id").where("skip >= 0 AND skip % take = 0")
-             # the first try of a page comes before its first reply
-             .withColumn("status", F.when(F.col("first_try") > 1, 200).otherwise(F.col("status")))
-             .withColumn("body", F.when(F.col("first_try") > 1, "[]").otherwise(F.col("body"))).drop("first_try"))
-    known = tables.materialize(known, "recorded-pages")
+    known = tables.materialize(page_tries(replies).join(wanted, "run_id").where("skip >= 0 AND skip % take = 0"), "recorded-pages")
     after = (known.select("run_id", "entity", "take", "max_records", (F.col("skip") + F.col("take")).alias("skip"))
              .unionByName(wanted.withColumn("skip", F.lit(0).cast("bigint")))
              .join(known.select("run_id", "skip"), ["run_id", "skip"], "left_anti").distinct())
-    pages = known.unionByName(after.withColumn("status", F.lit(200)).withColumn("body", F.lit("[]")))
+    pages = known.unionByName(after.withColumn("attempt", F.lit(1)).withColumn("status", F.lit(200)).withColumn("body", F.lit("[]")))
     room = F.coalesce(F.col("max_records") - F.col("skip"), F.col("take"))
     return pages.where(room > 0).select(
-        F.shiftrightunsigned(F.xxhash64("run_id", "skip"), 1).alias("page_id"), "run_id", "entity",
+        F.shiftrightunsigned(F.xxhash64("run_id", "skip", "attempt"), 1).alias("page_id"), "run_id", "entity",
         (F.col("skip") / F.col("take")).cast("bigint").alias("page_no"), "skip",
-        F.least("take", room).cast("int").alias("requested"), F.lit(1).alias("attempt"), "status",
+        F.least("take", room).cast("int").alias("requested"), "attempt", "status",
         F.lit(None).cast("string").alias("url"), "body", F.current_timestamp().alias("fetched_at"))
 
 
-def export_from_api(spark: SparkSession, root: str) -> DataFrame:
-    """Export every pending run from recorded replies into a fresh folder; outcome and written records per run."""
-    pending, replies = read_table(spark, root, "pending_runs"), read_table(spark, root, "api_replies")
+def _land_recorded(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    """Land what fetching the pending runs would bring, by the recorded replies."""
+    specs, replies = read_table(spark, root, "entity_specs"), read_table(spark, root, "api_replies")
 
     def land(folder: str) -> None:
-        allowed = spark.read.parquet(f"{folder}/export_runs.parquet")
+        allowed = runs.validate_runs(spark.read.parquet(f"{folder}/export_runs.parquet"), specs).where("valid")
         recorded_pages(allowed, replies).to(_schema(spark)).write.parquet(f"{folder}/api_pages.parquet")
 
-    return _export(pending, read_table(spark, root, "entity_specs"), check_api_credentials(spark, root), land,
-                   tables.scratch_path(spark, "api-exports"))
+    return _land(read_table(spark, root, "pending_runs"), specs, check_api_credentials(spark, root), land)
+
+
+def export_from_api(spark: SparkSession, root: str) -> DataFrame:
+    """Export every pending run from recorded replies into a fresh folder; outcome and written records per run."""
+    return _export(*_land_recorded(spark, root), tables.scratch_path(spark, "api-exports"))
+
+
+def sync_snapshot_from_api(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the records of the pending runs into a stored snapshot of the landed runs; what became of each record."""
+    store = tables.scratch_path(spark, "stored-snapshot")
+    stored_snapshot.create(snapshot.Snapshot.at(spark, root).versions, store)
+    fetched = export.Export.at(spark, _land_recorded(spark, root)[0]).exported.where("writable")
+    return stored_snapshot.merge_runs(snapshot.versions(fetched)[0], store)
 
 
 def _schema(spark: SparkSession):

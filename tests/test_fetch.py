@@ -152,3 +152,17 @@ def test_export_from_recorded_replies(spark, tmp_path):
     assert got[1] == ("exported", None, 2)
     assert got[2] == ("rejected", "bad_credentials", None)
     assert got[3][0] == "failed" and got[3][2] is None
+
+
+def test_every_answer_is_landed_and_invalid_runs_ask_for_nothing(spark):
+    """Requests repeat while they fail in passing, five times at most; the API gives its last answer again."""
+    replies = [(1, 0, 1, 429, "a"), (1, 0, 3, 200, "[1,2]"), (1, 0, 4, 500, "never asked"), (1, 2, 1, None, None),
+               (1, 4, 2, 503, "asked too late"), (1, 6, 1, 404, "gone"), (2, 0, 1, 200, "[1]")]
+    table = spark.createDataFrame([(i, r, "page", *rest) for i, (r, *rest) in enumerate(replies)],
+                                  "reply_id long, run_id long, kind string, skip long, attempt int, status int, body string")
+    valid = spark.createDataFrame([(1, "contacts", 2, None)], "run_id long, entity string, take int, max_records long")
+    pages = api_export.recorded_pages(valid, table).collect()
+    assert len({p["page_id"] for p in pages}) == len(pages)
+    assert sorted((p["run_id"], p["skip"], p["attempt"], p["status"] or 0, p["body"] or "") for p in pages) == [
+        (1, 0, 1, 429, "a"), (1, 0, 2, 429, "a"), (1, 0, 3, 200, "[1,2]"), *[(1, 2, n, 0, "") for n in range(1, 6)],
+        (1, 4, 1, 200, "[]"), (1, 6, 1, 404, "gone"), (1, 8, 1, 200, "[]")]
