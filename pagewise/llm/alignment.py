@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pagewise.llm import tokens
 
 PIECE = 1 << 14
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 COUNTS = "a int, b int, links bigint"
 

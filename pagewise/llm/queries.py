@@ -157,7 +157,7 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers' tokens of each document line up, and how usual its links are in all documents."""
-    bounded_batches(spark)
+    bounded_batches(spark, "1m")
     byte_level, pieces = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     aligned = materialize(
         read(spark, folder, "documents").select("doc_id", alignment.align(byte_level, pieces).alias("found"))
