@@ -31,3 +31,15 @@ def test_near_copies_by_text_not_id(spark):
     docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], COLUMNS)
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, three), (1, one), (2, two)]
+
+
+def test_extra_columns_pass_every_stage_whatever_their_names(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    extra = ["secrets", "_id", "_kinds", "target", "copies", "words", "row", "copy", "source_size", "size"]
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{j}" for j in range(30)), "en", "a", 1) for i in range(4)], COLUMNS)
+    docs = docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in extra])
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, folder)
+        assert out.columns[:len(docs.columns)] == docs.columns, name
+        rows = out.collect()
+        assert rows and all(row[c] == f"{c}{row['doc_id']}" for row in rows for c in extra), name
