@@ -7,7 +7,7 @@ return the columns of ``documents``; the last adds the token ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.llm import mixing, near_copies, queries, secrets, tokens, toxicity
@@ -15,6 +15,18 @@ from pagewise.llm.text import bounded_batches, read
 from pagewise.sinks.tables import materialize
 
 
+def _packed(docs: DataFrame, *needed: str | Column) -> DataFrame:
+    """The ``needed`` columns, and all others of ``docs`` in one called row, where their names can't clash with those of an operator."""
+    names = {name for name in needed if isinstance(name, str)}
+    return docs.select(*needed, F.struct(*[docs[c] for c in docs.columns if c not in names]).alias("row"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns as they were, but for those ``changed``."""
+    inside = packed.schema["row"].dataType.names
+    return packed.select(*[changed.get(c, F.col("row")[c] if c in inside else F.col(c)).alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the subword model, trained on all labels in reach, finds harmless."""
     bounded_batches(spark)
@@ -43,15 +55,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in the texts; every document stays."""
     clean = secrets.redacted(F.col("text"), F.col("secrets"))
-    return secrets.scan(docs).withColumn("text", clean).withColumn("n_chars", F.length("text").cast("bigint")).drop("secrets")
+    found = secrets.scan(_packed(docs, "doc_id", "text")).withColumn("text", clean)
+    return _unpacked(found, docs.columns, n_chars=F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and leave out documents so that the sources reach their target weights."""
     bounded_batches(spark)
-    mixed = mixing.mix(docs.withColumn("_words", mixing.word_count()), "_words")
-    return (mixed.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("copies")))).where("_copy > 0")
-            .select(*docs.columns))
+    mixed = mixing.mix(_packed(docs, "doc_id", "source", mixing.word_count().alias("words")), "words")
+    return _unpacked(mixed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies")))).where("copy > 0"), docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
