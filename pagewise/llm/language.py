@@ -7,9 +7,10 @@ that sees texts of these two only.  Families are told apart by the same kind of
 machine.  With one machine per pair, a new language retrains its relatives
 alone.
 
-The machines of all pairs are trained in parallel, each by one task, on at most
-``PER_LANGUAGE`` texts per language, chosen by a hash of their ids.  Bags have a
-fixed size, so long texts cost no more memory than short ones.
+The machines of all pairs are trained in parallel, each by one task, on about
+``PER_LANGUAGE`` texts per language (all, if there are fewer), drawn by a hash
+of their ids.  Bags have a fixed size, so long texts cost no more memory than
+short ones.
 
 Texts that are null or have no letter get the language ``und`` and score 0, as
 does every text when there was nothing to learn from.  Of languages that win
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.llm.text import as_bytes
@@ -132,7 +133,7 @@ def _contest(names: list[str], machines: dict[tuple[str, str], np.ndarray]) -> C
 def _fit_pair(key: tuple, rows: pa.Table) -> pa.Table:
     """The machine of one pair of classes from the rows of both."""
     kind, first, second = (value.as_py() for value in key)
-    rows = rows.sort_by([("id_hash", "ascending"), ("name", "ascending"), ("bag", "ascending")])
+    rows = rows.sort_by([("draw", "ascending"), ("name", "ascending"), ("bag", "ascending")])
     bags = np.frombuffer(b"".join(rows["bag"].to_pylist()), np.float16).reshape(len(rows), -1).astype(np.float32)
     signs = np.where(np.array(rows["name"].to_pylist()) == first, 1.0, -1.0)
     return pa.table({"kind": [kind], "first": [first], "second": [second], "weights": [separate(bags, signs).tobytes()]})
@@ -142,16 +143,15 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Learn from ``docs`` (doc_id, text, lang); rows without id, language or letters teach nothing."""
     spark = docs.sparkSession
     known = docs.where("doc_id IS NOT NULL AND lang IS NOT NULL AND rlike(text, '\\\\p{L}')")
-    # Spark keeps the first rows of each language in every task before it shuffles them
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_language).select("doc_id", "lang").distinct())
+    sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    # from 0 to 1, the same for copies of a row
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         return pa.array([bag(text).astype(np.float16).tobytes() for text in texts.to_pylist()], pa.binary())
 
-    names = sorted(row["lang"] for row in chosen.select("lang").distinct().collect())
+    names = sorted(sizes)
     if not names:
         return LanguageModel(None, {})
     relatives: dict[str, list[str]] = {}
@@ -165,9 +165,12 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
               for other in group if other != name]
     machines: dict[str, dict] = {"family": {}, "language": {}}
     if duels:
+        # both have a few rows per language
         pairs = spark.createDataFrame(duels, "lang string, kind string, first string, second string, name string")
-        bags = (known.join(chosen, ["doc_id", "lang"], "left_semi")
-                .select("lang", F.xxhash64("doc_id").alias("id_hash"), packed(as_bytes(F.lower("text"))).alias("bag")))
+        shares = spark.createDataFrame([(name, per_language / size) for name, size in sizes.items()], "lang string, share double")
+        chosen = (known.select("lang", "text", draw.alias("draw")).join(F.broadcast(shares), "lang").where("draw < share")
+                  .dropDuplicates(["lang", "draw"]))
+        bags = chosen.select("lang", "draw", packed(as_bytes(F.lower("text"))).alias("bag"))
         fitted = (bags.join(F.broadcast(pairs), "lang").drop("lang").groupBy("kind", "first", "second")
                   .applyInArrow(_fit_pair, "kind string, first string, second string, weights binary"))
         for row in fitted.collect():
