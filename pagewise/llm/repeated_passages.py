@@ -2,19 +2,20 @@
 
 A window is ``WINDOW`` consecutive words.  Its key is the smallest hash among
 its word 8-grams, so equal windows have equal keys, and neighbouring windows
-mostly share one: a text falls into runs of windows with one key.  Only runs
-whose key occurs in several documents can repeat anything.  They are dealt by
-key into shards.  Each shard builds a compressed FM-index of its distinct runs
-and streams the runs through it: backward search gives the longest part, ending
-at a word, that a document with a smaller id has, and parts of a window's
-length or more are reported.
-
-Runs equal as a whole need no search, so copies of one text cost one of them.
-
-Keys that more than ``COMMON`` documents have don't go to a shard.  Their runs
-are reduced to the smallest document of each distinct run, and the windows of
-those to the smallest document of each distinct window, by hashes and partial
-aggregates: no task needs to hold all documents that share a passage.
+mostly share one: a text falls into runs of windows with one key.
+
+Runs are compared by hash first.  One that a smaller document has as a whole is
+removed without a search, so copies of one text cost one of them.  Words are
+read again only for the first document of each distinct run whose key has
+others, and dealt by key into shards.  Each shard builds a compressed FM-index
+of its runs and streams them through it: backward search gives the longest
+part, ending at a word, that a document with a smaller id has, and parts of a
+window's length or more are reported.
+
+A key with more than ``COMMON`` distinct runs, such as a passage that many
+documents put between words of their own, doesn't go to a shard.  The windows of
+its runs are reduced to the smallest document of each distinct window, by hashes
+and partial aggregates: no task needs to hold all documents that share a passage.
 """
 
 from __future__ import annotations
@@ -126,31 +127,13 @@ def covered(contents: list[list[bytes]], owner: np.ndarray, ask: np.ndarray, win
     return found
 
 
-def common_stretches(docs: DataFrame) -> DataFrame:
-    """Rows as of ``repeated_stretches`` for the runs of ``docs`` (doc_id, version, text, keys) with one of the keys."""
-
-    def cut(batches):
-        for batch in batches:
-            for doc, version, text, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = text.split()
-                key, start, end = runs(words)
-                code = windows(grams(words))
-                at = np.flatnonzero(np.isin(key, own))
-                parts = [code[a:b - WINDOW + 1] for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
-                yield pa.record_batch({
-                    "key": key[at], "run": pa.array([xxhash.xxh3_64_intdigest(part.tobytes()) - 2 ** 63 for part in parts], pa.int64()),
-                    "doc_id": pa.array([doc] * len(at), pa.int64()), "version": pa.array([version] * len(at), pa.int64()),
-                    "first": start[at], "end": end[at], "windows": pa.array(parts, pa.list_(pa.int64()))})
-
-    found = materialize(docs.mapInArrow(cut, "key bigint, run bigint, doc_id bigint, version bigint, first bigint, end bigint, "
-                                        "windows array<bigint>"), "common-runs")
-    owned = found.join(found.groupBy("key", "run").agg(F.min("doc_id").alias("owner")), ["key", "run"])
-    # a window's smallest document is also the smallest of some run
-    single = owned.where("doc_id = owner").select("key", "doc_id", "version", "first", F.posexplode("windows").alias("at", "window"))
+def common_stretches(found: DataFrame) -> DataFrame:
+    """Rows as of ``repeated_stretches`` for distinct runs (key, doc_id, version, start, windows), the windows as hashes."""
+    single = found.select("key", "doc_id", "version", "start", F.posexplode("windows").alias("at", "window"))
     earliest = single.groupBy("key", "window").agg(F.min("doc_id").alias("owner"))
-    inside = single.join(earliest, ["key", "window"]).where("owner < doc_id").withColumn("first", F.col("first") + F.col("at"))
-    return (owned.where("owner < doc_id").select("doc_id", "version", "first", "end")
-            .unionByName(inside.select("doc_id", "version", "first", (F.col("first") + WINDOW).alias("end"))))
+    first = F.col("start") + F.col("at")
+    return (single.join(earliest, ["key", "window"]).where("owner < doc_id")
+            .select("doc_id", "version", first.alias("first"), (first + WINDOW).alias("end")))
 
 
 def repeated_stretches(docs: DataFrame, shard_runs: int = SHARD_RUNS, common: int = COMMON) -> DataFrame:
@@ -159,62 +142,72 @@ def repeated_stretches(docs: DataFrame, shard_runs: int = SHARD_RUNS, common: in
     ``docs`` has doc_id, version (which tells rows of one id apart) and text.
     """
 
-    @F.arrow_udf("array<bigint>")
-    def keys(texts: pa.Array) -> pa.Array:
-        return pa.array([np.unique(runs(text.split())[0]) for text in texts.to_pylist()], pa.list_(pa.int64()))
+    @F.arrow_udf("array<struct<key: bigint, run: bigint, first: int, end: int>>")
+    def cut(texts: pa.Array) -> pa.Array:
+        size, columns = [0], [[], [], [], []]
+        for text in texts.to_pylist():
+            words = text.split()
+            key, start, end = runs(words)
+            code = grams(words) if len(key) else key
+            digests = [xxhash.xxh3_64_intdigest(code[a:b - GRAM + 1]) - 2 ** 63 for a, b in zip(start.tolist(), end.tolist(), strict=True)]
+            for column, values in zip(columns, (key, np.array(digests, np.int64), start, end), strict=True):
+                column.append(values)
+            size.append(size[-1] + len(key))
+        kinds = {"key": pa.int64(), "run": pa.int64(), "first": pa.int32(), "end": pa.int32()}
+        parts = [pa.array(np.concatenate([np.empty(0, np.int64), *c]), t) for c, t in zip(columns, kinds.values(), strict=True)]
+        return pa.ListArray.from_arrays(pa.array(size, pa.int32()), pa.StructArray.from_arrays(parts, list(kinds)))
 
     named = docs.where("doc_id IS NOT NULL")
-    keyed = materialize(named.select("doc_id", "version", keys(as_bytes("text")).alias("keys")), "passage-keys")
-    single = keyed.select("doc_id", "version", F.explode("keys").alias("key"))
-    shared = (single.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"))
-              .where("a < b").select("key", "n"))
-    shared = materialize(shared, "shared-passage-keys")
-    searched, most = shared.agg(F.sum(F.when(F.col("n") <= common, F.col("n"))), F.max("n")).first()
+    cuts = materialize(named.select("doc_id", "version", cut(as_bytes("text")).alias("runs")), "passage-runs")
+    single = cuts.select("doc_id", "version", F.inline("runs"))
+    distinct = materialize(single.groupBy("key", "run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")), "distinct-runs")
+    # nothing is earlier than the first owner of a key
+    keys = materialize(distinct.groupBy("key").agg(F.min("owner").alias("earliest"), F.max("owner").alias("latest"), F.count(F.lit(1)).alias("n"))
+                       .where("earliest < latest"), "shared-passage-keys")
+    searched = keys.agg(F.sum(F.when(F.col("n") <= common, F.col("n")))).first()[0]
     shards = int((searched or 0) // shard_runs) + 1
-
-    def having(some: DataFrame) -> DataFrame:
-        """Documents with those of the keys that they have."""
-        wanted = single.join(some, "key").groupBy("doc_id", "version").agg(F.collect_set("key").alias("keys"))
-        return named.join(wanted, ["doc_id", "version"]).select("doc_id", "version", as_bytes("text").alias("text"), "keys")
-
-    def cut(batches):
+    # only runs that repeat, or share their key with others, matter from here on
+    known = distinct.join(keys, "key", "left").where("owner < last OR n IS NOT NULL").select("key", "run", "owner", "earliest", "n")
+    told = materialize(single.join(known, ["key", "run"]).where("owner < doc_id OR n IS NOT NULL").drop("run"), "repeated-runs")
+    wanted = (told.where("owner = doc_id AND n IS NOT NULL").groupBy("doc_id", "version")
+              .agg(F.collect_list(F.struct("key", "first", "end", (F.col("earliest") < F.col("owner")).alias("ask"),
+                                           (F.col("n") > common).alias("common"))).alias("runs")))
+
+    def take(batches):
         for batch in batches:
             rows = []
             for doc, version, text, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = text.split()
-                key, start, end = runs(words)
-                for i in np.flatnonzero(np.isin(key, own)).tolist():
-                    rows.append((int(key[i]) % shards, int(key[i]), doc, version, int(start[i]), b" ".join(words[start[i]:end[i]])))
-            columns = list(zip(*rows, strict=True)) or [()] * 6
+                code = windows(grams(words)) if any(run["common"] for run in own) else None
+                for run in own:
+                    a, b = run["first"], run["end"]
+                    rows.append((run["key"] % shards, run["key"], doc, version, a, run["ask"],
+                                 None if run["common"] else b" ".join(words[a:b]), code[a:b - WINDOW + 1] if run["common"] else None))
+            columns = list(zip(*rows, strict=True)) or [()] * 8
+            types = (*[pa.int64()] * 5, pa.bool_(), pa.binary(), pa.list_(pa.int64()))
             for at in range(0, max(1, len(rows)), 10_000):
-                yield pa.record_batch([pa.array(c[at:at + 10_000], t) for c, t in zip(columns, (*[pa.int64()] * 5, pa.binary()), strict=True)],
-                                      ["shard", "key", "doc_id", "version", "start", "words"])
+                yield pa.record_batch([pa.array(c[at:at + 10_000], t) for c, t in zip(columns, types, strict=True)],
+                                      ["shard", "key", "doc_id", "version", "start", "ask", "words", "windows"])
 
     def search(shard: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        doc, version, start = (table[c].to_pylist() for c in ("doc_id", "version", "start"))
+        doc, version, start, ask = (table[c].to_pylist() for c in ("doc_id", "version", "start", "ask"))
         text = table["words"].to_pylist()
-        owner: dict[bytes, int] = {}
-        first: dict[int, int] = {}
-        key_of: dict[bytes, int] = {}
-        for k, d, t in zip(table["key"].to_pylist(), doc, text, strict=True):
-            owner[t] = min(d, owner.get(t, d))
-            first[k] = min(d, first.get(k, d))
-            key_of[t] = k
-        place = {t: i for i, t in enumerate(owner)}
-        # equal windows have one key, so nothing is earlier than the first owner of a key
-        found = covered([t.split() for t in owner], np.array(list(owner.values()), np.int64),
-                        np.array([first[key_of[t]] < d for t, d in owner.items()]))
-        rows = []
-        for d, v, s, t in zip(doc, version, start, text, strict=True):
-            stretches = [(0, t.count(b" ") + 1)] if owner[t] < d else found[place[t]]
-            rows += [(d, v, s + a, s + b) for a, b in stretches]
+        # a document can have a run more than once
+        owner, asked = dict(zip(text, doc, strict=True)), dict(zip(text, ask, strict=True))
+        found = dict(zip(owner, covered([t.split() for t in owner], np.array(list(owner.values()), np.int64), np.array(list(asked.values()))),
+                         strict=True))
+        rows = [(d, v, s + a, s + b) for d, v, s, t in zip(doc, version, start, text, strict=True) for a, b in found[t]]
         columns = list(zip(*rows, strict=True)) or [()] * 4
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["doc_id", "version", "first", "end"])
 
-    found = (having(shared.where(F.col("n") <= common))
-             .mapInArrow(cut, "shard bigint, key bigint, doc_id bigint, version bigint, start bigint, words binary")
+    taken = materialize(
+        named.join(wanted, ["doc_id", "version"]).select("doc_id", "version", as_bytes("text").alias("text"), "runs")
+        .mapInArrow(take, "shard bigint, key bigint, doc_id bigint, version bigint, start bigint, ask boolean, words binary, windows array<bigint>"),
+        "shared-runs")
+    found = (taken.where("words IS NOT NULL").drop("key", "windows")
              .groupBy("shard").applyInArrow(search, "doc_id bigint, version bigint, first bigint, end bigint"))
-    return found.unionByName(common_stretches(having(shared.where(F.col("n") > common)))) if (most or 0) > common else found
+    return (told.where("owner < doc_id").select("doc_id", "version", "first", "end").unionByName(found)
+            .unionByName(common_stretches(taken.where("windows IS NOT NULL"))))
 
 
 def without_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
@@ -237,7 +230,7 @@ def without_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())]))
 
     versions = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    stretches = (repeated_stretches(versions, common=common).distinct().groupBy("doc_id", "version")
-                 .agg(F.collect_list(F.struct("first", "end")).alias("stretches")))
+    stretches = materialize(repeated_stretches(versions, common=common).groupBy("doc_id", "version")
+                            .agg(F.collect_set(F.struct("first", "end")).alias("stretches")), "repeated-stretches")
     return (versions.join(stretches, ["doc_id", "version"], "left")
             .select("doc_id", keep(as_bytes("text"), F.col("stretches")).alias("k")).select("doc_id", "k.*"))
