@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from pagewise.functions import json as J
 from pagewise.functions import urls
-from pagewise.sources.landing import Landing
+from pagewise.operators import pages
+from pagewise.operators import typed as T
+from pagewise.sinks import tables
+from pagewise.sources.landing import Landing, read_table
 
 REDACTED_HEADERS = ("authorization", "x-api-key")
 DEFAULT_HEADERS = {"Accept": "application/json"}
@@ -64,3 +67,29 @@ def bulk_request_urls(spark: SparkSession, root: str, base_url: str = DEFAULT_BA
     df = validate_requests(Landing.at(spark, root).requests).where("valid")
     return df.select("request_id", "verb", request_url(base_url).alias("url"),
                      redact(with_default_headers()).alias("headers"))
+
+
+def land_records(answers: DataFrame, out: str) -> DataFrame:
+    """Write the records of ``answers`` (request_id, status, body) to ``<out>/records`` and the failures to ``<out>/failures``.
+
+    Records are the elements of the array that a body holds, or else the object
+    that it is.  A request failed if it has no answer, an HTTP error, or a body
+    that isn't JSON; its status and the start of its body are kept.  Returns the
+    records.
+    """
+    failed = F.col("status").isNull() | F.col("status").between(400, 599) | ~F.coalesce(J.is_json("body"), F.lit(False))
+    failures = answers.where(failed).select("request_id", "status", F.substring("body", 1, pages.MESSAGE_CHARS).alias("message"))
+    failures.write.mode("error").parquet(f"{out}/failures")
+    alone = (F.col("shape") == 0) & (J.first_char("body") == "{")
+    found = pages.unwrap(answers.where(~failed)).select(
+        "request_id", F.posexplode(F.when(alone, F.array("body")).otherwise(F.col("records"))).alias("pos", "record"))
+    records = found.select("request_id", "pos", T.integer(T.variant("record"), "$.id").alias("id"), "record")
+    records.write.mode("error").parquet(f"{out}/records")
+    return answers.sparkSession.read.schema(records.schema).parquet(f"{out}/records")
+
+
+def fetch_request_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records that the valid ad-hoc requests bring, by the recorded replies (table ``request_replies``)."""
+    sent = validate_requests(Landing.at(spark, root).requests).where("valid").select("request_id").distinct()
+    replies = read_table(spark, root, "request_replies").dropDuplicates(["request_id"])
+    return land_records(sent.join(replies, "request_id", "left"), tables.scratch_path(spark, "request-records"))
