@@ -33,6 +33,14 @@ def word_count(text: str | Column = "text") -> Column:
     return count(as_bytes(text))
 
 
+def _ones(bits: int) -> np.ndarray:
+    """Places of the ones in a whole number."""
+    octets = np.frombuffer(bits.to_bytes(bits.bit_length() // 8 + 1, "little"), np.uint8)
+    some = np.flatnonzero(octets)
+    row, place = np.nonzero(np.unpackbits(octets[some, None], axis=1, bitorder="little"))
+    return 8 * some[row] + place
+
+
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many of ``counts`` documents of each size to take so that the sizes add up to ``budget``, or just under."""
     sizes, counts = [int(x) for x in sizes], [int(x) for x in counts]
@@ -46,19 +54,24 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
         more = min(counts[i] - take[i], max(0, left - 2 * sizes[longest_first[0]]) // sizes[i])
         take[i] += more
         left -= more * sizes[i]
-    reached, steps, within = 1, [], (1 << (left + 1)) - 1
+    # for every sum, the step that reached it first: its way back, however many steps there are
+    reached, steps, within, first = 1, [], (1 << (left + 1)) - 1, np.zeros(left + 1, np.int32)
     for i in longest_first:
         lot, free = 1, counts[i] - take[i]
         while free and lot * sizes[i] <= left and not reached >> left & 1:
             lot = min(lot, free)
-            steps.append((i, lot, reached))
-            reached |= reached << lot * sizes[i] & within
+            further = reached << lot * sizes[i] & within
+            new = further ^ (further & reached)
+            if new:
+                steps.append((i, lot))
+                first[_ones(new)] = len(steps)
+                reached |= new
             free, lot = free - lot, 2 * lot
     at = reached.bit_length() - 1
-    for i, lot, before in reversed(steps):
-        if not before >> at & 1:
-            take[i] += lot
-            at -= lot * sizes[i]
+    while at:
+        i, lot = steps[first[at] - 1]
+        take[i] += lot
+        at -= lot * sizes[i]
     return np.array(take, np.int64)
 
 

@@ -1,5 +1,6 @@
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -26,6 +27,15 @@ def test_many_lengths_meet_the_budget_exactly():
     assert int(take @ np.arange(1, 400)) == 1_234_567
 
 
+def test_very_long_documents_fit_in_little_memory():
+    sizes = np.r_[np.arange(2, 4000, 2), 2_000_000]  # all even, so an odd budget is never met exactly
+    tracemalloc.start()
+    take = mixing.fit_budget(sizes, np.full(len(sizes), 3), 7_654_321)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert int(take @ sizes) == 7_654_320 and take.max() <= 3 and peak < 500e6
+
+
 def test_targets_copies_and_odd_rows(spark):
     rng = random.Random(6)
     docs = [(i, rng.choice(["b", "a", "c", None, "a", "a"]), rng.choice([0, 1, 2, 3, 5, 8, 40]), "x") for i in range(900)]
