@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions import json as J
-from pagewise.operators import runs
-from pagewise.plans import export, fetch, snapshot, stored_snapshot
+from pagewise.operators import pages, runs
+from pagewise.plans import export, fetch, health, snapshot, stored_snapshot
 from pagewise.sinks import tables
 from pagewise.sources import http
 from pagewise.sources.landing import read_table
@@ -115,15 +115,19 @@ def page_tries(replies: DataFrame) -> DataFrame:
 
 
 def recorded_pages(pending: DataFrame, replies: DataFrame) -> DataFrame:
-    """Landing rows of every request that fetching ``pending`` valid runs would make; a page without a reply is an empty list."""
-    wanted = pending.where("take > 0").select("run_id", "entity", "take", "max_records")
-    known = tables.materialize(page_tries(replies).join(wanted, "run_id").where("skip >= 0 AND skip % take = 0"), "recorded-pages")
+    """Landing rows of every request that fetching ``pending`` valid runs would make; a page without a reply is an empty list.
+
+    Runs start at ``next_skip`` where they have that column.
+    """
+    start = F.col("next_skip") if "next_skip" in pending.columns else F.lit(0).cast("bigint")
+    wanted = pending.where("take > 0").select("run_id", "entity", "take", "max_records", start.alias("start"))
+    known = tables.materialize(page_tries(replies).join(wanted, "run_id").where("skip >= start AND skip % take = 0"), "recorded-pages")
     after = (known.select("run_id", "entity", "take", "max_records", (F.col("skip") + F.col("take")).alias("skip"))
-             .unionByName(wanted.withColumn("skip", F.lit(0).cast("bigint")))
+             .unionByName(wanted.withColumnRenamed("start", "skip"))
              .join(known.select("run_id", "skip"), ["run_id", "skip"], "left_anti").distinct())
-    pages = known.unionByName(after.withColumn("attempt", F.lit(1)).withColumn("status", F.lit(200)).withColumn("body", F.lit("[]")))
+    asked = known.drop("start").unionByName(after.withColumn("attempt", F.lit(1)).withColumn("status", F.lit(200)).withColumn("body", F.lit("[]")))
     room = F.coalesce(F.col("max_records") - F.col("skip"), F.col("take"))
-    return pages.where(room > 0).select(
+    return asked.where(room > 0).select(
         F.shiftrightunsigned(F.xxhash64("run_id", "skip", "attempt"), 1).alias("page_id"), "run_id", "entity",
         (F.col("skip") / F.col("take")).cast("bigint").alias("page_no"), "skip",
         F.least("take", room).cast("int").alias("requested"), "attempt", "status",
@@ -154,5 +158,36 @@ def sync_snapshot_from_api(spark: SparkSession, root: str) -> DataFrame:
     return stored_snapshot.merge_runs(snapshot.versions(fetched)[0], store)
 
 
+def resumed_pages(stopped: DataFrame, replies: DataFrame, landed: DataFrame) -> DataFrame:
+    """Landing rows of every request that continues ``stopped`` runs (run_id, entity, take, max_records, next_page_no, next_skip).
+
+    A run ends at its first page that is short or failed for good.  Attempts go
+    on from those ``landed`` before, so a new answer replaces an old one.
+    """
+    asked = tables.materialize(recorded_pages(stopped, replies.withColumn("kind", F.lit("page"))), "resumed-answers")
+    # counted from where a run goes on, its end is where that of a new run would be
+    counted = (pages.final_attempts(asked).join(stopped.select("run_id", "next_page_no"), "run_id")
+               .withColumn("page_no", F.col("page_no") - F.col("next_page_no")))
+    facts = tables.materialize(pages.light(pages.parsed_landings(counted)), "resumed-facts")
+    last = (pages.run_cuts(facts).join(stopped.select("run_id", "next_page_no"), "run_id")
+            .select("run_id", (F.col("next_page_no") + F.col("cut_page_no")).alias("last_page_no")))
+    tried = landed.groupBy("run_id", "page_no").agg(F.max("attempt").alias("tried"))
+    rows = asked.join(last, "run_id").where("page_no <= last_page_no").join(tried, ["run_id", "page_no"], "left")
+    rows = rows.withColumn("attempt", (F.col("attempt") + F.coalesce("tried", F.lit(0))).cast("int"))
+    return rows.withColumn("page_id", F.shiftrightunsigned(F.xxhash64("run_id", "skip", "attempt"), 1)).select(*asked.columns)
+
+
+def resume_from_replies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Continue every unfinished run by its recorded replies and add the answers to the pages at ``out`` (else a fresh folder)."""
+    ex = export.Export.at(spark, root)
+    stopped = tables.materialize(
+        health.resume_interrupted_runs(spark, root).select("run_id", "next_page_no", "next_skip")
+        .join(ex.good_runs.select("run_id", "entity", "take", "max_records"), "run_id"), "stopped-runs")
+    rows = tables.materialize(resumed_pages(stopped, read_table(spark, root, "resume_replies"), ex.landing.pages), "resumed-pages")
+    if out:
+        rows.to(_schema(spark)).write.mode("append").parquet(out)
+    return rows.select("run_id", "page_no", "attempt", "skip", "requested", "status", "body")
+
+
 def _schema(spark: SparkSession):
     return spark.createDataFrame([], PAGE_SCHEMA).schema

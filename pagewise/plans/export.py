@@ -196,11 +196,10 @@ def final_page_attempts(spark: SparkSession, root: str) -> DataFrame:
                         "url", "body", "fetched_at", "attempts")
 
 
-def land_final_attempts(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write the final attempts as a Parquet table partitioned by entity, and read it back."""
-    final = final_page_attempts(spark, root)
-    tables.write_table(final, out, ["entity"])
-    return spark.read.schema(final.schema).parquet(out).select(*final.columns)
+def land_final_attempts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the final attempts as a Parquet table by entity at ``out`` (else a fresh folder), and read it back."""
+    final = final_page_attempts(spark, root).drop("attempts")
+    return tables.write_by_entity(final, out or tables.scratch_path(spark, "final-attempts"))
 
 
 def unwrap_envelopes(spark: SparkSession, root: str) -> DataFrame:
@@ -262,8 +261,8 @@ def export_run_summary(spark: SparkSession, root: str) -> DataFrame:
         "run_id", "entity", "format", "output", "outcome", "reason", "n_records", "complete")
 
 
-def export_files(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Run every requested export end to end and write its files under ``out_root``.
+def export_files(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Run every requested export end to end and write its files under ``out_root``, else a fresh folder.
 
     Invalid runs are rejected before anything is read for them, failed runs
     and runs holding a non-object record write nothing, and each written run's
@@ -272,6 +271,7 @@ def export_files(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """
     from pagewise.sinks import files
 
+    out_root = out_root or tables.scratch_path(spark, "exports")
     ex = Export.at(spark, root)
     summary = tables.materialize(ex.summary, "export-summary")
     exported = summary.where(F.col("outcome") == "exported")

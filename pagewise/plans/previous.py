@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pagewise.functions import json as J
 from pagewise.plans.snapshot import Snapshot, differ
+from pagewise.sinks import tables
 from pagewise.sources.landing import Landing
 
 
@@ -45,16 +46,20 @@ def quarantine_export_lines(spark: SparkSession, root: str) -> DataFrame:
     return df.where(F.col("reason").isNotNull()).select("file", "line_no", "reason", "line")
 
 
-def load_exports(lines: DataFrame, accepted_path: str, quarantine_path: str) -> tuple[int, int]:
-    """Write accepted rows and the quarantine as Parquet tables; return both row counts."""
-    df = classify_lines(lines)
-    accepted = df.where(F.col("reason").isNull()).select("file", "line_no", "entity", "id",
-                                                        F.col("clean").alias("record"))
-    rejected = df.where(F.col("reason").isNotNull()).select("file", "line_no", "reason", "line")
-    accepted.write.mode("overwrite").partitionBy("entity").parquet(accepted_path)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
-    spark = lines.sparkSession
-    return spark.read.parquet(accepted_path).count(), spark.read.parquet(quarantine_path).count()
+def load_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load earlier export files into two tables under ``out`` (else a fresh folder), and read both back.
+
+    ``loaded`` has the accepted lines by entity and ``quarantine`` the rejected
+    ones.  Loading again replaces both.
+    """
+    out = out or tables.scratch_path(spark, "loaded-exports")
+    loaded = tables.write_by_entity(load_previous_exports(spark, root), f"{out}/loaded")
+    rejected = quarantine_export_lines(spark, root)
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    none = F.lit(None).cast("string")
+    return loaded.select("file", "line_no", "entity", "id", none.alias("reason"), F.col("record").alias("text")).unionByName(
+        spark.read.schema(rejected.schema).parquet(f"{out}/quarantine")
+        .select("file", "line_no", none.alias("entity"), F.lit(None).cast("bigint").alias("id"), "reason", F.col("line").alias("text")))
 
 
 def reconcile_previous_exports(spark: SparkSession, root: str) -> DataFrame:

@@ -81,9 +81,11 @@ def landed(build: Callable[[], DataFrame], name: str, spark: SparkSession, input
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a result table (Parquet), optionally partitioned."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_by_entity(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table with a folder per entity, in place of the table at ``path``, and read it back.
+
+    ``entity`` also stays in the files: folder names can't tell an empty name from a missing one.
+    """
+    (df.withColumn("entity_folder", df["entity"]).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("entity_folder").parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
