@@ -112,10 +112,11 @@ class Model:
 
 
 def _least_count(table: DataFrame, most: int) -> int:
-    """The smallest count that at most ``most`` rows of (.., n) reach."""
-    by_count = table.groupBy(F.least("n", F.lit(1 << 16)).alias("n")).count().collect()  # at most 65,536 rows
+    """The smallest count that at most ``most`` rows of (.., n) reach; large counts in steps of 0.02%."""
+    step = F.when(F.col("n") < 1 << 16, F.col("n")).otherwise(F.floor(4096 * F.log2("n")))  # at most 262,144 steps
+    by_count = table.groupBy(step.alias("step")).agg(F.min("n"), F.count(F.lit(1))).collect()
     bound = 1 << 62
-    for n, rows in sorted(map(tuple, by_count), reverse=True):
+    for _, n, rows in sorted(map(tuple, by_count), reverse=True):
         most -= rows
         if most < 0:
             break
