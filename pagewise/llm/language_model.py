@@ -32,6 +32,7 @@ from pagewise.sinks.tables import materialize
 WORDS = 1 << 20
 PAIRS = 1 << 21
 TURNS = 4
+TASK_PAIRS = 1 << 20
 END = np.int64(xxhash.xxh3_64_intdigest(b"") - 2 ** 63)  # the empty word
 _K = 5
 
@@ -105,6 +106,7 @@ class Model:
     gains: np.ndarray  # what log10 probability gains where the pair is known
     other_words: DataFrame  # word, n, alone
     other_pairs: DataFrame  # pair, gain
+    known_pairs: int  # in training, the most frequent included
 
     def smoothed(self, count: np.ndarray | Column) -> np.ndarray | Column:
         """Probability of a word by its count alone."""
@@ -160,6 +162,7 @@ def train(docs: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> Model:
     # second_n is 0 for words that are not at hand
     counted = materialize(texts.mapInArrow(count_pairs, "first bigint, second bigint, second_n bigint, n bigint")
                           .groupBy("first", "second", "second_n").agg(F.sum("n").alias("n")), "pair-counts")
+    counted_rows = counted.count()
     few = np.zeros(_K + 2)
     for times, rows in counted.where(F.col("n") <= _K + 1).groupBy("n").count().collect():
         few[times] = rows
@@ -192,7 +195,8 @@ def train(docs: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> Model:
                          (F.log10("kept") + F.col("lift") - F.log10(F.col("second_n") / total)).alias("gain"))
     pair, gain = _sorted_table(gains.where(F.col("n") >= bound).select("pair", "gain"))
     return Model(int(tokens), int(distinct), int(unseen), word, count, alone, pair, gain,
-                 contexts.where(~at_hand).select("word", "n", "alone"), gains.where(F.col("n") < bound).select("pair", "gain"))
+                 contexts.where(~at_hand).select("word", "n", "alone"), gains.where(F.col("n") < bound).select("pair", "gain"),
+                 counted_rows)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -233,9 +237,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     words = (rows.select("row", F.explode("words").alias("word")).join(model.other_words, "word", "left")
              .select("row", F.col("n").isNotNull().cast("bigint").alias("more"),
                      F.log10(model.smoothed(F.coalesce("n", F.lit(0)))).alias("base"), F.coalesce("alone", F.lit(new)).alias("gain")))
-    pairs = rows.select("row", F.explode("pairs").alias("pair")).join(model.other_pairs, "pair")
+    pairs = rows.select("row", F.explode("pairs").alias("pair"))
+    # known pairs differ, so each task looks up its share in a table of about TASK_PAIRS of them, and nothing is sorted
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-model.known_pairs // (TURNS * TASK_PAIRS)))
     for turn in range(TURNS):  # all pairs are joined, a share of the keys at a time, so that less is on disk at once
-        some = materialize(pairs.where(F.pmod("pair", F.lit(TURNS)) == turn).groupBy("row").agg(F.sum("gain").alias("gain")), "pair-gains")
+        mine = F.pmod("pair", F.lit(TURNS)) == turn
+        known = model.other_pairs.where(mine).repartition(tasks, "pair").hint("shuffle_hash")
+        some = materialize(pairs.where(mine).repartition(tasks, "pair").join(known, "pair")
+                           .groupBy("row").agg(F.sum("gain").alias("gain")), "pair-gains")
         words = words.unionByName(some.select("row", F.lit(0).cast("bigint").alias("more"), F.lit(0.0).alias("base"), "gain"))
     joined = rows.drop("words", "pairs").join(
         words.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more", "base", "gain")]), "row", "left")
