@@ -433,17 +433,29 @@ def records_changed_between_runs(spark: SparkSession, root: str) -> DataFrame:
     order = Window.partitionBy("entity").orderBy("started_at", "run_id")
     pairs = (full.withColumn("prev_run_id", F.lag("run_id").over(order))
              .where(F.col("prev_run_id").isNotNull()).select("run_id", "prev_run_id", "entity"))
-    # digests of a form that equal values share: no record text is moved
-    recs = (_id_records(ex).select("run_id", "id", "record_no", F.unhex(F.sha2(canonical("record"), 256)).alias("value"))
+    # digests of the text tell most records apart from changed ones, and move no text
+    recs = (_id_records(ex).select("run_id", "id", "record_no", F.unhex(F.sha2("record", 256)).alias("text"))
             .join(full.select("run_id"), "run_id")
-            .groupBy("run_id", "id").agg(F.max_by("value", "record_no").alias("value")))
+            .groupBy("run_id", "id").agg(F.max_by(F.struct("record_no", "text"), "record_no").alias("last")))
     cur = recs.join(pairs, "run_id")
-    prev = (recs.withColumnRenamed("run_id", "prev_run_id").withColumnRenamed("value", "prev_value")
+    prev = (recs.withColumnRenamed("run_id", "prev_run_id").withColumnRenamed("last", "prev_last")
             .join(pairs, "prev_run_id"))
-    both = cur.join(prev, ["run_id", "prev_run_id", "entity", "id"], "full_outer")
-    change = (F.when(F.col("prev_value").isNull(), "added").when(F.col("value").isNull(), "removed")
-              .when(F.col("value") != F.col("prev_value"), "changed"))
-    return both.select("run_id", "prev_run_id", "entity", "id", change.alias("change")).where(F.col("change").isNotNull())
+    differing = tables.materialize(
+        cur.join(prev, ["run_id", "prev_run_id", "entity", "id"], "full_outer").where(~F.col("last.text").eqNullSafe(F.col("prev_last.text")))
+        .select("run_id", "prev_run_id", "entity", "id", F.col("last.record_no").alias("record_no"),
+                F.col("prev_last.record_no").alias("prev_record_no")), "differing-records")
+    # texts that differ can be the same value: only those are brought to the form that equal values share
+    unsure = differing.where("record_no IS NOT NULL AND prev_record_no IS NOT NULL")
+    sides = unsure.select("run_id", "record_no").union(unsure.select("prev_run_id", "prev_record_no")).distinct()
+    values = tables.materialize(ex.exported.join(sides, ["run_id", "record_no"])
+                                .select("run_id", "record_no", F.unhex(F.sha2(canonical("record"), 256)).alias("value")), "record-values")
+    before = values.toDF("prev_run_id", "prev_record_no", "prev_value")
+    changed = (unsure.join(values, ["run_id", "record_no"]).join(before, ["prev_run_id", "prev_record_no"])
+               .where("value != prev_value").withColumn("change", F.lit("changed")))
+    one_sided = differing.where("record_no IS NULL OR prev_record_no IS NULL").withColumn(
+        "change", F.when(F.col("prev_record_no").isNull(), "added").otherwise("removed"))
+    columns_out = ["run_id", "prev_run_id", "entity", "id", "change"]
+    return one_sided.select(*columns_out).unionByName(changed.select(*columns_out))
 
 
 TYPED_TABLES = {
