@@ -50,3 +50,12 @@ def test_landed_tables_are_reused_and_rebuilt(spark, tmp_path):
     shutil.rmtree(first.inputFiles()[0].replace("file:", "").rsplit("/", 1)[0])
     rebuilt = tables.landed(build, "probe", spark, [str(src)])
     assert len(calls) == 2 and rebuilt.count() == 10
+
+
+def test_records_are_not_sorted_to_number_them(spark):
+    heavy = spark.createDataFrame([(1, 0, ['{"id":1}', '{"id":2}'], None), (1, 1, ['{"id":3}'], None)],
+                                  "run_id bigint, page_no bigint, records array<string>, kinds array<string>")
+    numbered = spark.createDataFrame([(1, 0, 0), (1, 1, 2)], "run_id bigint, page_no bigint, offset bigint")
+    got = records.explode_records(heavy, numbered)
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["record_no"], r["record"]) for r in got.collect()) == [(0, '{"id":1}'), (1, '{"id":2}'), (2, '{"id":3}')]

@@ -60,3 +60,15 @@ def test_cluster_edges_have_no_pairs(spark, root):
     contacts = snapshot.typed_contacts(spark, root)
     edges = clusters.match_keys(contacts)
     assert edges.count() <= 2 * contacts.count()
+
+
+def test_bodies_of_pages_landed_once_are_not_aggregated(spark):
+    rows = [(1, 0, 10, 1, "once"), (1, 1, 11, 1, "first"), (1, 1, 12, 2, "last"), (1, 2, 13, 1, "copy"), (1, 2, 13, 1, "copy"),
+            (1, None, 14, 1, "no page"), (1, None, 15, 2, "no page again"), (2, None, None, 1, "no id")]
+    landings = spark.createDataFrame([(*r, None) for r in rows],
+                                     "run_id bigint, page_no bigint, page_id bigint, attempt int, body string, fetched_at timestamp")
+    final = pages.final_attempts(landings)
+    assert "LeftAnti" in plan(final)
+    assert {(r["run_id"], r["page_no"], r["body"], r["attempts"]) for r in final.collect()} == {
+        (1, 0, "once", 1), (1, 1, "last", 2), (1, 2, "copy", 1), (1, None, "no page again", 2), (2, None, "no id", 0)}
+    assert final.count() == 5
