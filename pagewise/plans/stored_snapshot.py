@@ -23,7 +23,8 @@ BY_RUN = ["entity", "id", "run_id"]
 
 
 def _bucketed(versions: DataFrame, buckets: int) -> DataFrame:
-    return merge(versions, keys=tuple(BY_RUN)).withColumn("bucket", F.pmod(F.xxhash64("entity", "id"), F.lit(buckets)).cast("int"))
+    # few records repeat within a run: dealt out first, their text is sorted once, in parts of even size
+    return merge(versions.repartition(*BY_RUN), keys=tuple(BY_RUN)).withColumn("bucket", F.pmod(F.xxhash64("entity", "id"), F.lit(buckets)).cast("int"))
 
 
 def _write(rows: DataFrame, path: str) -> None:
@@ -58,7 +59,9 @@ def merge_runs(versions: DataFrame, path: str, buckets: int = BUCKETS) -> DataFr
     stored = spark.read.schema(new.schema).parquet(path).where(F.col("bucket").isin(buckets_of(new))).select(*new.columns)
     order = F.struct("last_update", "started_at", "run_id", "record_no")
     version = F.struct("record", "last_update", "run_id", "record_no")
-    held = stored.join(new.select("entity", "id").distinct(), ["entity", "id"], "left_semi")
+    # the stored text is looked up by hash, never sorted, and only what the new records meet is kept for the steps below
+    held = tables.materialize(stored.join(new.select("entity", "id").distinct().hint("shuffle_hash"), ["entity", "id"], "left_semi"),
+                              "held-versions")
     merged = (held.withColumn("held", F.lit(True)).unionByName(new.withColumn("held", F.lit(False))).groupBy("entity", "id")
               .agg(F.max_by(version, order).alias("now"), F.max_by(version, F.when(F.col("held"), order)).alias("before")))
     replaced = (F.col("now.run_id") != F.col("before.run_id")) | (F.col("now.record_no") != F.col("before.record_no"))
@@ -67,8 +70,9 @@ def merge_runs(versions: DataFrame, path: str, buckets: int = BUCKETS) -> DataFr
     changes = tables.materialize(merged.select("entity", "id", action.alias("action"), "now.*"), "snapshot-changes")
 
     content = F.struct("record", "record_no", "n_versions")
-    differs = new.join(stored.select(*BY_RUN, content.alias("was")), BY_RUN, "left").where(~F.col("was").eqNullSafe(content))
+    differs = new.join(held.select(*BY_RUN, content.alias("was")), BY_RUN, "left").where(~F.col("was").eqNullSafe(content))
     if touched := buckets_of(differs):
-        rest = stored.where(F.col("bucket").isin(touched)).join(new.select(*BY_RUN), BY_RUN, "left_anti").select(*new.columns)
+        rest = (stored.where(F.col("bucket").isin(touched)).join(new.select(*BY_RUN).hint("shuffle_hash"), BY_RUN, "left_anti")
+                .select(*new.columns))
         _write(tables.materialize(rest.unionByName(new.where(F.col("bucket").isin(touched))), "merged-buckets"), path)
     return changes

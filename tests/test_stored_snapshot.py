@@ -65,3 +65,8 @@ def test_pending_runs_against_the_landed_snapshot(spark):
         assert row["action"] == ("inserted" if old is None else "updated" if row["run_id"] in pending else "kept")
         if row["action"] == "kept":
             assert (row["run_id"], row["record_no"]) == (old["run_id"], old["record_no"])
+
+
+def test_records_are_dealt_out_before_they_are_sorted(spark):
+    text = stored_snapshot._bucketed(versions(spark, [1]), 16)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange") == 1 and "Aggregate" not in text[text.index("Exchange"):]
