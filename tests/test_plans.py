@@ -6,7 +6,7 @@ import re
 import pytest
 
 from conftest import data_dir
-from pagewise.operators import pages
+from pagewise.operators import columns, pages
 from pagewise.plans import approx, clusters, export, health, pacing, previous, requests, snapshot
 from pagewise.sources.landing import Landing
 
@@ -72,3 +72,11 @@ def test_bodies_of_pages_landed_once_are_not_aggregated(spark):
     assert {(r["run_id"], r["page_no"], r["body"], r["attempts"]) for r in final.collect()} == {
         (1, 0, "once", 1), (1, 1, "last", 2), (1, 2, "copy", 1), (1, None, "no page again", 2), (2, None, "no id", 0)}
     assert final.count() == 5
+
+
+def test_keys_are_found_without_sorting_them(spark):
+    found = [(1, 5, '{"b":1,"a":2}'), (1, 3_000_000_000, '{"c":1}'), (1, 6, '{"d":1,"a":2}'), (2, 0, '{"a":1,"b":2,"a":3}')]
+    header = columns.discover_keys(spark.createDataFrame(found, "run_id bigint, record_no bigint, record string"))
+    assert "SortAggregate" not in plan(header)
+    assert sorted((r["run_id"], r["col"], r["key"], r["first_record_no"]) for r in header.collect()) == [
+        (1, 0, "b", 5), (1, 1, "a", 5), (1, 2, "d", 6), (1, 3, "c", 3_000_000_000), (2, 0, "a", 0), (2, 1, "b", 0)]
