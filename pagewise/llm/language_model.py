@@ -207,7 +207,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((model.words, model.alone, np.log10(model.smoothed(model.counts)), model.pairs, model.gains))
-    kinds = "struct<n_tokens bigint, n_known bigint, base_score double, score double, words array<bigint>, pairs array<bigint>>"
+    kinds = "struct<n_tokens bigint, n_known bigint, base_score double, score double, words array<bigint>"
+    turns = [f"pairs{turn}" for turn in range(TURNS)]
+    kinds += "".join(f", {share} array<bigint>" for share in turns) + ">"
 
     @F.arrow_udf(kinds)
     def scored(texts: pa.Array) -> pa.Array:
@@ -228,8 +230,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
         return pa.StructArray.from_arrays(
             [pa.array(size), pa.array(total(known).astype(np.int64)), pa.array(total(_pick(base, at, known))),
-             pa.array(total(_pick(alone, at, known) + _pick(gains, place, there))), left(token, ~known), left(pair, ~there)],
-            ["n_tokens", "n_known", "base_score", "score", "words", "pairs"])
+             pa.array(total(_pick(alone, at, known) + _pick(gains, place, there))), left(token, ~known),
+             *[left(pair, ~there & (pair % TURNS == turn)) for turn in range(TURNS)]],
+            ["n_tokens", "n_known", "base_score", "score", "words", *turns])
 
     rows = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), scored(as_bytes("text")).alias("s"))
                        .select("doc_id", "row", "s.*"), "text-scores")
@@ -237,16 +240,15 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     words = (rows.select("row", F.explode("words").alias("word")).join(model.other_words, "word", "left")
              .select("row", F.col("n").isNotNull().cast("bigint").alias("more"),
                      F.log10(model.smoothed(F.coalesce("n", F.lit(0)))).alias("base"), F.coalesce("alone", F.lit(new)).alias("gain")))
-    pairs = rows.select("row", F.explode("pairs").alias("pair"))
     # known pairs differ, so each task looks up its share in a table of about TASK_PAIRS of them, and nothing is sorted
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-model.known_pairs // (TURNS * TASK_PAIRS)))
-    for turn in range(TURNS):  # all pairs are joined, a share of the keys at a time, so that less is on disk at once
-        mine = F.pmod("pair", F.lit(TURNS)) == turn
-        known = model.other_pairs.where(mine).repartition(tasks, "pair").hint("shuffle_hash")
-        some = materialize(pairs.where(mine).repartition(tasks, "pair").join(known, "pair")
+    for turn, share in enumerate(turns):  # all pairs are joined, a share of the keys at a time, so that less is on disk at once
+        pairs = rows.select("row", F.explode(share).alias("pair"))
+        known = model.other_pairs.where(F.pmod("pair", F.lit(TURNS)) == turn).repartition(tasks, "pair").hint("shuffle_hash")
+        some = materialize(pairs.repartition(tasks, "pair").join(known, "pair")
                            .groupBy("row").agg(F.sum("gain").alias("gain")), "pair-gains")
         words = words.unionByName(some.select("row", F.lit(0).cast("bigint").alias("more"), F.lit(0.0).alias("base"), "gain"))
-    joined = rows.drop("words", "pairs").join(
+    joined = rows.drop("words", *turns).join(
         words.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("more", "base", "gain")]), "row", "left")
     return joined.select("doc_id", "n_tokens", *[(F.col(a) + F.coalesce(b, F.lit(0))).alias(a) for a, b in
                                                  (("n_known", "more"), ("base_score", "base"), ("score", "gain"))])
