@@ -80,3 +80,11 @@ def test_keys_are_found_without_sorting_them(spark):
     assert "SortAggregate" not in plan(header)
     assert sorted((r["run_id"], r["col"], r["key"], r["first_record_no"]) for r in header.collect()) == [
         (1, 0, "b", 5), (1, 1, "a", 5), (1, 2, "d", 6), (1, 3, "c", 3_000_000_000), (2, 0, "a", 0), (2, 1, "b", 0)]
+
+
+def test_parsed_pages_stay_where_they_are_when_records_are_taken_from_them(spark, root):
+    ex = export.Export.at(spark, root)
+    for found in (ex.records, ex.exported_from(ex.exported_pages)):
+        text = plan(found)
+        assert text.count("Exchange hashpartitioning") == 1 and "Sort [" not in text  # the light page rows come to them
+        assert re.search(r"Bucketed: true.*records:", text)
