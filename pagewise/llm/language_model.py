@@ -41,8 +41,8 @@ def hashed(text: bytes) -> np.ndarray:
     """64-bit hashes of a text's tokens, the end token last."""
     words = text.lower().split()
     words.append(b"")
-    digest = xxhash.xxh3_64_intdigest
-    return (np.fromiter(map(digest, words), np.uint64, len(words)) ^ np.uint64(1 << 63)).view(np.int64)
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), ">u8")
+    return (digests.astype(np.uint64) ^ np.uint64(1 << 63)).view(np.int64)
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -92,6 +92,14 @@ def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return ((bits << np.uint64(32)) | (bits >> np.uint64(32))).view(np.int64) ^ second
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, and how often the key is there."""
+    order = np.argsort(keys)  # any place will do, so the sort need not be a stable one, which takes three times as long
+    ordered = keys[order]
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(keys)])
+    return order[starts], np.diff(np.r_[starts, len(keys)])
+
+
 @dataclass(frozen=True)
 class Model:
     """Arrays for lookups by binary search, and tables with what they lack."""
@@ -105,7 +113,7 @@ class Model:
     pairs: np.ndarray  # keys of the most frequent pairs, sorted
     gains: np.ndarray  # what log10 probability gains where the pair is known
     other_words: DataFrame  # word, n, alone
-    other_pairs: DataFrame  # pair, gain
+    other_pairs: DataFrame  # turn, pair, gain
     known_pairs: int  # in training, the most frequent included
 
     def smoothed(self, count: np.ndarray | Column) -> np.ndarray | Column:
@@ -156,12 +164,13 @@ def train(docs: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> Model:
         for batch in batches:
             token, at, there = _numbers(word, np.concatenate([np.empty(0, np.int64), *map(hashed, batch["text"].to_pylist())]))
             before = _before(token, end)
-            _, row, n = np.unique(_pairs(before, token), return_index=True, return_counts=True)
+            row, n = _distinct(_pairs(before, token))
             yield pa.record_batch({"first": before[row], "second": token[row], "second_n": _pick(count, at[row], there[row]), "n": n})
 
-    # second_n is 0 for words that are not at hand
+    # second_n is 0 for words that are not at hand; pairs are stored by the turn in which texts look them up
     counted = materialize(texts.mapInArrow(count_pairs, "first bigint, second bigint, second_n bigint, n bigint")
-                          .groupBy("first", "second", "second_n").agg(F.sum("n").alias("n")), "pair-counts")
+                          .groupBy("first", "second", "second_n").agg(F.sum("n").alias("n"))
+                          .withColumn("turn", F.pmod(_pair("first", "second"), F.lit(TURNS)).cast("int")), "pair-counts", ["turn"])
     counted_rows = counted.count()
     few = np.zeros(_K + 2)
     for times, rows in counted.where(F.col("n") <= _K + 1).groupBy("n").count().collect():
@@ -191,11 +200,11 @@ def train(docs: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> Model:
     near = F.col("first").between(0, len(word) - 1)
     found = counted.where(near).withColumn("lift", lifted("first")).unionByName(
         counted.where(~near).join(contexts.select(F.col("word").alias("first"), "lift"), "first"))
-    gains = found.select(_pair("first", "second").alias("pair"), "n",
+    gains = found.select("turn", _pair("first", "second").alias("pair"), "n",
                          (F.log10("kept") + F.col("lift") - F.log10(F.col("second_n") / total)).alias("gain"))
     pair, gain = _sorted_table(gains.where(F.col("n") >= bound).select("pair", "gain"))
     return Model(int(tokens), int(distinct), int(unseen), word, count, alone, pair, gain,
-                 contexts.where(~at_hand).select("word", "n", "alone"), gains.where(F.col("n") < bound).select("pair", "gain"),
+                 contexts.where(~at_hand).select("word", "n", "alone"), gains.where(F.col("n") < bound).select("turn", "pair", "gain"),
                  counted_rows)
 
 
@@ -244,7 +253,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-model.known_pairs // (TURNS * TASK_PAIRS)))
     for turn, share in enumerate(turns):  # all pairs are joined, a share of the keys at a time, so that less is on disk at once
         pairs = rows.select("row", F.explode(share).alias("pair"))
-        known = model.other_pairs.where(F.pmod("pair", F.lit(TURNS)) == turn).repartition(tasks, "pair").hint("shuffle_hash")
+        known = model.other_pairs.where(F.col("turn") == turn).drop("turn").repartition(tasks, "pair").hint("shuffle_hash")
         some = materialize(pairs.repartition(tasks, "pair").join(known, "pair")
                            .groupBy("row").agg(F.sum("gain").alias("gain")), "pair-gains")
         words = words.unionByName(some.select("row", F.lit(0).cast("bigint").alias("more"), F.lit(0.0).alias("base"), "gain"))
