@@ -33,8 +33,11 @@ WORDS = 1 << 20
 PAIRS = 1 << 21
 TURNS = 4
 TASK_PAIRS = 1 << 20
+SHARE_TOKENS = 1 << 21
+STRETCH_TOKENS = 1 << 20
 END = np.int64(xxhash.xxh3_64_intdigest(b"") - 2 ** 63)  # the empty word
 _K = 5
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd, so different keys stay different; the upper bits then depend on all others
 
 
 def hashed(text: bytes) -> np.ndarray:
@@ -92,12 +95,58 @@ def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return ((bits << np.uint64(32)) | (bits >> np.uint64(32))).view(np.int64) ^ second
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct key, and how often the key is there."""
-    order = np.argsort(keys)  # any place will do, so the sort need not be a stable one, which takes three times as long
-    ordered = keys[order]
-    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(keys)])
-    return order[starts], np.diff(np.r_[starts, len(keys)])
+def _add_up(first: np.ndarray, second: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair once with the sum of its counts, in order of the spread keys, which come last."""
+    key = _pairs(first, second).view(np.uint64) * _SPREAD
+    order = np.argsort(key)
+    key = key[order]
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
+    row = order[starts]
+    return first[row], second[row], np.add.reduceat(n[order], starts) if len(n) else n, key[starts]
+
+
+def _pair_counts(texts: DataFrame, word: np.ndarray, count: np.ndarray, tokens: int) -> DataFrame:
+    """Pairs of neighbouring tokens as (first, second, second_n, n); second_n is 0 for words that are not at hand.
+
+    Pairs are dealt out by key as arrays, not row by row.  There are as many
+    shares as keep each within about ``SHARE_TOKENS`` pairs, and a frequent pair
+    comes once from each stretch of text, so no share outgrows a task.
+    """
+    shares = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-tokens // SHARE_TOKENS))
+    end = int(_numbers(word, np.array([END]))[0][0])
+
+    def deal(found: list[np.ndarray]) -> pa.RecordBatch:
+        token = _numbers(word, np.concatenate(found))[0]
+        *columns, key = _add_up(_before(token, end), token, np.ones(len(token), np.int64))
+        share = ((key >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int32)  # ascends with the key
+        starts = np.flatnonzero(np.r_[True, share[1:] != share[:-1]])
+        parts = [pa.array([part.tobytes() for part in np.split(column, starts[1:])], pa.binary()) for column in columns]
+        return pa.record_batch([pa.array(share[starts]), *parts], ["share", "first", "second", "n"])
+
+    def count_stretches(batches):
+        found, size = [], 0
+        for batch in batches:
+            found += map(hashed, batch["text"].to_pylist())
+            size += sum(map(len, found[len(found) - len(batch):]))
+            if size >= STRETCH_TOKENS:
+                yield deal(found)
+                found, size = [], 0
+        if size:
+            yield deal(found)
+
+    def add_shares(batches):
+        parts = [[np.frombuffer(part, np.int64) for part in column.to_pylist()] for batch in batches for column in batch.columns[1:]]
+        if parts:
+            first, second, n, _ = _add_up(*[np.concatenate([part for column in parts[i::3] for part in column]) for i in range(3)])
+            del parts
+            there = (second >= 0) & (second < len(word))
+            second_n = _pick(count, np.where(there, second, 0), there)
+            for at in range(0, len(n), 1 << 17):
+                yield pa.record_batch([pa.array(column[at:at + (1 << 17)]) for column in (first, second, second_n, n)],
+                                      ["first", "second", "second_n", "n"])
+
+    return (texts.mapInArrow(count_stretches, "share int, first binary, second binary, n binary").repartitionById(shares, F.col("share"))
+            .mapInArrow(add_shares, "first bigint, second bigint, second_n bigint, n bigint"))
 
 
 @dataclass(frozen=True)
@@ -121,12 +170,16 @@ class Model:
         return (count + 0.1) / (self.tokens + 0.1 * (self.distinct + 1))
 
 
-def _least_count(table: DataFrame, most: int) -> int:
-    """The smallest count that at most ``most`` rows of (.., n) reach; large counts in steps of 0.02%."""
+def _rows_by_count(table: DataFrame) -> dict[int, int]:
+    """How many rows of (.., n) have each count; counts from 65,536 up in steps of 0.02%, by the smallest of a step."""
     step = F.when(F.col("n") < 1 << 16, F.col("n")).otherwise(F.floor(4096 * F.log2("n")))  # at most 262,144 steps
-    by_count = table.groupBy(step.alias("step")).agg(F.min("n"), F.count(F.lit(1))).collect()
+    return {n: rows for _, n, rows in table.groupBy(step.alias("step")).agg(F.min("n"), F.count(F.lit(1))).collect()}
+
+
+def _least_count(rows_by_count: dict[int, int], most: int) -> int:
+    """The smallest count that at most ``most`` rows reach."""
     bound = 1 << 62
-    for _, n, rows in sorted(map(tuple, by_count), reverse=True):
+    for n, rows in sorted(rows_by_count.items(), reverse=True):
         most -= rows
         if most < 0:
             break
@@ -157,33 +210,24 @@ def train(docs: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> Model:
     tokens, distinct, once = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
     unseen = max(1, once)  # as many tokens as words seen once are expected to be new
     total = float(tokens + unseen)
-    word, count = _sorted_table(table.where(F.col("n") >= _least_count(table, words)).select("word", "n"))
-    end = int(_numbers(word, np.array([END]))[0][0])
+    word, count = _sorted_table(table.where(F.col("n") >= _least_count(_rows_by_count(table), words)).select("word", "n"))
 
-    def count_pairs(batches):
-        for batch in batches:
-            token, at, there = _numbers(word, np.concatenate([np.empty(0, np.int64), *map(hashed, batch["text"].to_pylist())]))
-            before = _before(token, end)
-            row, n = _distinct(_pairs(before, token))
-            yield pa.record_batch({"first": before[row], "second": token[row], "second_n": _pick(count, at[row], there[row]), "n": n})
-
-    # second_n is 0 for words that are not at hand; pairs are stored by the turn in which texts look them up
-    counted = materialize(texts.mapInArrow(count_pairs, "first bigint, second bigint, second_n bigint, n bigint")
-                          .groupBy("first", "second", "second_n").agg(F.sum("n").alias("n"))
-                          .withColumn("turn", F.pmod(_pair("first", "second"), F.lit(TURNS)).cast("int")), "pair-counts", ["turn"])
-    counted_rows = counted.count()
-    few = np.zeros(_K + 2)
-    for times, rows in counted.where(F.col("n") <= _K + 1).groupBy("n").count().collect():
-        few[times] = rows
+    # pairs are stored by the turn in which texts look them up
+    stored = materialize(_pair_counts(texts, word, count, int(tokens)).withColumn(
+        "turn", F.pmod(_pair("first", "second"), F.lit(TURNS)).cast("int")), "pair-counts", ["turn"])
+    rows_by_count = _rows_by_count(stored)
+    few = np.array([rows_by_count.get(times, 0) for times in range(_K + 2)], float)
     kept = F.col("n") * F.when(F.col("n") > _K, 1.0).otherwise(
         F.get(F.array(*map(F.lit, discounts(few).tolist())), F.least("n", F.lit(_K)).cast("int")))
-    bound = _least_count(counted, pairs)
+    bound = _least_count(rows_by_count, pairs)
     others = table.select(F.col("word").alias("second"), F.col("n").alias("second_n"))
-    counted = (counted.where("second_n > 0").unionByName(
-        counted.where("second_n = 0").drop("second_n").join(others, "second"))).withColumn("kept", kept)
+
+    def completed(some: DataFrame) -> DataFrame:
+        return some.where("second_n > 0").unionByName(
+            some.where("second_n = 0").drop("second_n").join(others, "second")).withColumn("kept", kept)
 
     # every token is followed by one, so these sums of n are the words' counts
-    sums = counted.groupBy("first").agg(*[F.sum(c).alias(c) for c in ("n", "kept", "second_n")])
+    sums = completed(stored).groupBy("first").agg(*[F.sum(c).alias(c) for c in ("n", "kept", "second_n")])
     full = F.col("kept") > (1 - 1e-9) * F.col("n")  # nothing left for other words: make room for one more token
     given = F.when(full, F.col("n") / (F.col("n") + 1)).otherwise(F.col("kept") / F.col("n"))
     weight = F.log10((1 - F.col("given")) * total / (total - F.col("second_n")))
@@ -197,15 +241,20 @@ def train(docs: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> Model:
     def lifted(first: pa.Array) -> pa.Array:
         return pa.array(lift[first.to_numpy()])
 
+    def gained(some: DataFrame) -> DataFrame:
+        return some.select("turn", _pair("first", "second").alias("pair"), "n",
+                           (F.log10("kept") + F.col("lift") - F.log10(F.col("second_n") / total)).alias("gain"))
+
     near = F.col("first").between(0, len(word) - 1)
-    found = counted.where(near).withColumn("lift", lifted("first")).unionByName(
-        counted.where(~near).join(contexts.select(F.col("word").alias("first"), "lift"), "first"))
-    gains = found.select("turn", _pair("first", "second").alias("pair"), "n",
-                         (F.log10("kept") + F.col("lift") - F.log10(F.col("second_n") / total)).alias("gain"))
+    both = near & (F.col("second_n") > 0)
+    rare = completed(stored.where(~both))  # joined once, not in each turn
+    rare = materialize(gained(rare.where(near).withColumn("lift", lifted("first")).unionByName(
+        rare.where(~near).join(contexts.select(F.col("word").alias("first"), "lift"), "first"))), "rare-pairs", ["turn"])
+    gains = gained(stored.where(both).withColumn("kept", kept).withColumn("lift", lifted("first"))).unionByName(rare)
     pair, gain = _sorted_table(gains.where(F.col("n") >= bound).select("pair", "gain"))
     return Model(int(tokens), int(distinct), int(unseen), word, count, alone, pair, gain,
                  contexts.where(~at_hand).select("word", "n", "alone"), gains.where(F.col("n") < bound).select("turn", "pair", "gain"),
-                 counted_rows)
+                 sum(rows_by_count.values()))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
