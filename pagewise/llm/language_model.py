@@ -212,9 +212,11 @@ def train(docs: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> Model:
     total = float(tokens + unseen)
     word, count = _sorted_table(table.where(F.col("n") >= _least_count(_rows_by_count(table), words)).select("word", "n"))
 
-    # pairs are stored by the turn in which texts look them up
-    stored = materialize(_pair_counts(texts, word, count, int(tokens)).withColumn(
-        "turn", F.pmod(_pair("first", "second"), F.lit(TURNS)).cast("int")), "pair-counts", ["turn"])
+    # pairs are stored by the turn in which texts look them up, those with a word that is not at hand under later numbers:
+    # by one column, as rows are sorted several times faster by one than by two
+    near = F.col("first").between(0, len(word) - 1)
+    turn = F.pmod(_pair("first", "second"), F.lit(TURNS)) + F.when(near & (F.col("second_n") > 0), 0).otherwise(TURNS)
+    stored = materialize(_pair_counts(texts, word, count, int(tokens)).withColumn("turn", turn.cast("int")), "pair-counts", ["turn"])
     rows_by_count = _rows_by_count(stored)
     few = np.array([rows_by_count.get(times, 0) for times in range(_K + 2)], float)
     kept = F.col("n") * F.when(F.col("n") > _K, 1.0).otherwise(
@@ -222,12 +224,12 @@ def train(docs: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> Model:
     bound = _least_count(rows_by_count, pairs)
     others = table.select(F.col("word").alias("second"), F.col("n").alias("second_n"))
 
-    def completed(some: DataFrame) -> DataFrame:
-        return some.where("second_n > 0").unionByName(
-            some.where("second_n = 0").drop("second_n").join(others, "second")).withColumn("kept", kept)
+    common = stored.where(F.col("turn") < TURNS).withColumn("kept", kept)
+    rare = stored.where(F.col("turn") >= TURNS).withColumn("kept", kept).withColumn("turn", F.col("turn") - TURNS)
+    rare = rare.where("second_n > 0").unionByName(rare.where("second_n = 0").drop("second_n").join(others, "second"))
 
     # every token is followed by one, so these sums of n are the words' counts
-    sums = completed(stored).groupBy("first").agg(*[F.sum(c).alias(c) for c in ("n", "kept", "second_n")])
+    sums = common.unionByName(rare).groupBy("first").agg(*[F.sum(c).alias(c) for c in ("n", "kept", "second_n")])
     full = F.col("kept") > (1 - 1e-9) * F.col("n")  # nothing left for other words: make room for one more token
     given = F.when(full, F.col("n") / (F.col("n") + 1)).otherwise(F.col("kept") / F.col("n"))
     weight = F.log10((1 - F.col("given")) * total / (total - F.col("second_n")))
@@ -245,12 +247,9 @@ def train(docs: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> Model:
         return some.select("turn", _pair("first", "second").alias("pair"), "n",
                            (F.log10("kept") + F.col("lift") - F.log10(F.col("second_n") / total)).alias("gain"))
 
-    near = F.col("first").between(0, len(word) - 1)
-    both = near & (F.col("second_n") > 0)
-    rare = completed(stored.where(~both))  # joined once, not in each turn
     rare = materialize(gained(rare.where(near).withColumn("lift", lifted("first")).unionByName(
         rare.where(~near).join(contexts.select(F.col("word").alias("first"), "lift"), "first"))), "rare-pairs", ["turn"])
-    gains = gained(stored.where(both).withColumn("kept", kept).withColumn("lift", lifted("first"))).unionByName(rare)
+    gains = gained(common.withColumn("lift", lifted("first"))).unionByName(rare)
     pair, gain = _sorted_table(gains.where(F.col("n") >= bound).select("pair", "gain"))
     return Model(int(tokens), int(distinct), int(unseen), word, count, alone, pair, gain,
                  contexts.where(~at_hand).select("word", "n", "alone"), gains.where(F.col("n") < bound).select("turn", "pair", "gain"),
@@ -278,6 +277,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         token, at, known = _numbers(words, np.concatenate([np.empty(0, np.int64), *found]))
         pair = _pairs(_before(token, int(_numbers(words, np.array([END]))[0][0])), token)
         place, there = _find(pairs, pair)
+        turn_of = np.where(there, -1, pair % TURNS)
 
         def total(values: np.ndarray) -> np.ndarray:
             return np.bincount(text, values, len(size))
@@ -289,7 +289,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         return pa.StructArray.from_arrays(
             [pa.array(size), pa.array(total(known).astype(np.int64)), pa.array(total(_pick(base, at, known))),
              pa.array(total(_pick(alone, at, known) + _pick(gains, place, there))), left(token, ~known),
-             *[left(pair, ~there & (pair % TURNS == turn)) for turn in range(TURNS)]],
+             *[left(pair, turn_of == turn) for turn in range(TURNS)]],
             ["n_tokens", "n_known", "base_score", "score", "words", *turns])
 
     rows = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), scored(as_bytes("text")).alias("s"))
