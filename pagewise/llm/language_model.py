@@ -213,7 +213,7 @@ def train(docs: DataFrame, words: int = WORDS, pairs: int = PAIRS) -> Model:
     word, count = _sorted_table(table.where(F.col("n") >= _least_count(_rows_by_count(table), words)).select("word", "n"))
 
     # pairs are stored by the turn in which texts look them up, those with a word that is not at hand under later numbers:
-    # by one column, as rows are sorted several times faster by one than by two
+    # one column for both, as rows sort faster by one than by two
     near = F.col("first").between(0, len(word) - 1)
     turn = F.pmod(_pair("first", "second"), F.lit(TURNS)) + F.when(near & (F.col("second_n") > 0), 0).otherwise(TURNS)
     stored = materialize(_pair_counts(texts, word, count, int(tokens)).withColumn("turn", turn.cast("int")), "pair-counts", ["turn"])
